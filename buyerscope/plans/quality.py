@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from buyerscope.sources.schemas import PRIMARY_KEYS, REFERENCES
@@ -130,20 +132,30 @@ def classify_keys(df: DataFrame, key: tuple[str, ...]) -> tuple[DataFrame, DataF
     return versions, per_key.withColumn("reason", reason)
 
 
+QUARANTINE_REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("table_name", T.StringType(), True),
+        T.StructField("key_text", T.StringType(), True),
+        T.StructField("rows", T.LongType(), True),
+        T.StructField("versions", T.LongType(), True),
+        T.StructField("reason", T.StringType(), True),
+    ]
+)
+
+
+def _report_rows(per_key: DataFrame, name: str, key: tuple[str, ...]) -> DataFrame:
+    return per_key.filter(F.col("reason").isNotNull()).select(
+        F.lit(name).alias("table_name"),
+        _key_text(key).alias("key_text"),
+        F.col("rows").cast("bigint").alias("rows"),
+        F.col("versions").cast("bigint").alias("versions"),
+        "reason",
+    )
+
+
 def key_quarantine_report(t: ShopTables) -> DataFrame:
     """One row per quarantined key and per exactly repeated key, for all six tables."""
-    reports = []
-    for name, key in PRIMARY_KEYS.items():
-        _, per_key = classify_keys(t.table(name), key)
-        reports.append(
-            per_key.filter(F.col("reason").isNotNull()).select(
-                F.lit(name).alias("table_name"),
-                _key_text(key).alias("key_text"),
-                F.col("rows").cast("bigint").alias("rows"),
-                F.col("versions").cast("bigint").alias("versions"),
-                "reason",
-            )
-        )
+    reports = [_report_rows(classify_keys(t.table(name), key)[1], name, key) for name, key in PRIMARY_KEYS.items()]
     return reduce(DataFrame.unionByName, reports)
 
 
@@ -155,21 +167,30 @@ def quarantine_key_violations(t: ShopTables, target: str) -> DataFrame:
     key plus its table and reason, and ``report`` with one row per quarantined
     or repeated key. Clean rows, collapsed repeats and quarantined rows
     account for every input row. Reruns overwrite.
+
+    The per-key classification feeds three writes, so it is persisted for
+    the duration of one table's writes (a lost block is recomputed from its
+    lineage) and released before the next table.
     """
     spark = t.spark
     for name, key in PRIMARY_KEYS.items():
         df = t.table(name)
         versions, per_key = classify_keys(df, key)
+        versions = versions.persist(StorageLevel.MEMORY_AND_DISK)
+        per_key = per_key.persist(StorageLevel.MEMORY_AND_DISK)
         renamed = [F.col(c).alias(f"_key_{c}") for c in key]
         bad = per_key.filter(F.col("reason").isin("null_key", "conflicting_rows")).select(*renamed, "reason")
         good = per_key.filter(F.col("reason").isNull() | (F.col("reason") == "repeated_rows")).select(*renamed)
-        good_cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in key])
-        clean = versions.join(good, good_cond, "left_semi").select(*df.columns)
-        quarantined = df.join(bad, good_cond, "inner").select(*df.columns, F.lit(name).alias("table_name"), "reason")
+        same_key = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in key])
+        clean = versions.join(good, same_key, "left_semi").select(*df.columns)
+        quarantined = df.join(bad, same_key, "inner").select(*df.columns, F.lit(name).alias("table_name"), "reason")
         write_table(clean, f"{target}/clean/{name}")
         write_table(quarantined, f"{target}/quarantine/{name}")
-    write_table(key_quarantine_report(t), f"{target}/report")
-    return spark.read.parquet(f"{target}/report")
+        write_table(_report_rows(per_key, name, key).drop("table_name"), f"{target}/report/table_name={name}")
+        per_key.unpersist()
+        versions.unpersist()
+    report = spark.read.schema(QUARANTINE_REPORT_SCHEMA).parquet(f"{target}/report")
+    return report.select(*QUARANTINE_REPORT_SCHEMA.fieldNames())
 
 
 def _quarantine_sql() -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -43,19 +44,24 @@ _RESULT_SCHEMA = T.StructType(
 )
 
 
-def publish_segmentation_report(t: ShopTables, target: str) -> DataFrame:
+def publish_segmentation_report(t: ShopTables, target: str, parallelism: int = 4) -> DataFrame:
     """Write every analysis to ``target/<name>`` and return (query_name, row_count).
 
     All analyses read the same ``ShopTables`` bundle, whose file listings are
     fixed when it is loaded, so they see one snapshot even if files are added
     meanwhile. Each result is written with ``overwrite``: a rerun replaces it.
-    Row counts come from the written Parquet footers.
+    Row counts come from the written Parquet footers. Up to ``parallelism``
+    analyses run at once as concurrent Spark jobs, so small result stages
+    overlap instead of queueing.
     """
     spark = t.spark
-    counts = []
-    for name, analysis in REPORT_ANALYSES.items():
+
+    def publish(name: str) -> tuple[str, int]:
         path = f"{target}/{name}"
-        write_table(analysis(t), path)
-        counts.append((name, spark.read.parquet(path).count()))
+        write_table(REPORT_ANALYSES[name](t), path)
+        return name, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        counts = list(pool.map(publish, REPORT_ANALYSES))
     # One row per analysis: 23 rows built on the driver.
     return spark.createDataFrame(counts, _RESULT_SCHEMA)

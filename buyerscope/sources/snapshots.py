@@ -36,17 +36,24 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self._log_cache: list[tuple[int, str]] | None = None
 
     def _version_path(self, version: int) -> str:
         return f"{self.path}/v{version:010d}"
 
-    def log(self) -> list[tuple[int, str]]:
-        """Committed (version, batch) pairs in version order; one row per merge."""
-        try:
-            rows = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/_commits").select("version", "batch").collect()
-        except AnalysisException:
-            return []
-        return sorted((r["version"], r["batch"]) for r in rows)
+    def log(self, refresh: bool = False) -> list[tuple[int, str]]:
+        """Committed (version, batch) pairs in version order; one row per merge.
+
+        The log is read once and kept by this object, which refreshes it after
+        its own commits; pass ``refresh=True`` to see other writers' commits.
+        """
+        if self._log_cache is None or refresh:
+            try:
+                rows = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/_commits").select("version", "batch").collect()
+            except AnalysisException:
+                rows = []
+            self._log_cache = sorted((r["version"], r["batch"]) for r in rows)
+        return list(self._log_cache)
 
     def merged_batches(self) -> set[str]:
         return {batch for _, batch in self.log()}
@@ -75,7 +82,7 @@ class VersionedTable:
 
     def commit(self, df: DataFrame, batch: str) -> bool:
         """Write ``df`` as the next version for ``batch``; False if ``batch`` was merged already."""
-        log = self.log()
+        log = self.log(refresh=True)
         if batch in {b for _, b in log}:
             return False
         version = (log[-1][0] if log else 0) + 1
@@ -83,4 +90,5 @@ class VersionedTable:
         rows = self.spark.read.parquet(self._version_path(version)).count()
         entry = self.spark.createDataFrame([(version, batch, rows)], "version long, batch string, rows long")
         entry.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(f"{self.path}/_commits")
+        self._log_cache = log + [(version, batch)]
         return True
