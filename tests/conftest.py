@@ -30,6 +30,7 @@ def spark(tmp_path_factory):
     builder = SparkSession.builder.master("local[4]").appName("buyerscope-tests")
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
+    builder = builder.config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
     session = builder.config("spark.sql.shuffle.partitions", "4").getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not shared_dir(session, required=False):
