@@ -218,9 +218,21 @@ def monthly_new_customers(spark: SparkSession, source: str) -> DataFrame:
     return retention.monthly_new_customers(load_tables(spark, source))
 
 
+def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
+    return retention.cohort_retention(load_tables(spark, source))
+
+
 # ---------------------------------------------------------------- value
 
 
+def customer_lifetime_value(spark: SparkSession, source: str) -> DataFrame:
+    return value.customer_lifetime_value(load_tables(spark, source))
+
+
+def review_response_times(spark: SparkSession, source: str) -> DataFrame:
+    return value.review_response_times(load_tables(spark, source))
+
+
 def delivered_customer_orders(spark: SparkSession, source: str) -> DataFrame:
     return customers.delivered_customer_orders(load_tables(spark, source))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerscope.functions import numeric as N
@@ -141,3 +141,67 @@ SELECT strftime(f.order_purchase_timestamp, '%Y-%m') AS month, count(DISTINCT c.
 FROM firsts f JOIN customers c ON c.customer_id = f.customer_id
 GROUP BY 1
 """
+
+
+def _month_index(month: Column) -> Column:
+    return F.year(month) * 12 + F.month(month)
+
+
+def cohort_retention(t: ShopTables) -> DataFrame:
+    """Share of each acquisition cohort that buys again in each later month.
+
+    A person's cohort is the calendar month of their first delivered order;
+    months_since_first counts calendar months from it (0 is the cohort month
+    itself, always 100%). Each row is a cohort and an offset in which at
+    least one of its people placed a delivered order; offsets with no buyer
+    are absent. People with no id and orders with no purchase time are left
+    out.
+
+    Each person's months are gathered as a set in one shuffle keyed by
+    person, combined map-side, so a person with very many orders costs at
+    most one entry per calendar month; the set is bounded by the months the
+    data spans.
+    """
+    ts = F.col("order_purchase_timestamp")
+    months = (
+        customer_orders(t)
+        .filter(F.col("customer_unique_id").isNotNull() & ts.isNotNull())
+        .groupBy("customer_unique_id")
+        .agg(F.collect_set(F.trunc(ts, "month")).alias("_months"))
+    )
+    with_cohort = months.select(F.array_min("_months").alias("_cohort"), F.explode("_months").alias("_month"))
+    cells = with_cohort.groupBy(
+        "_cohort", (_month_index(F.col("_month")) - _month_index(F.col("_cohort"))).alias("months_since_first")
+    ).agg(F.count(F.lit(1)).alias("active_customers"))
+    # One row per cohort and offset: a small table, so the per-cohort window is cheap.
+    size = F.sum(F.when(F.col("months_since_first") == 0, F.col("active_customers"))).over(Window.partitionBy("_cohort"))
+    return (
+        cells.select(
+            F.date_format("_cohort", "yyyy-MM").alias("cohort_month"),
+            F.col("months_since_first").cast("int").alias("months_since_first"),
+            size.cast("bigint").alias("cohort_customers"),
+            F.col("active_customers").cast("bigint").alias("active_customers"),
+            N.percent(F.col("active_customers"), size).alias("retention_pct"),
+        )
+        .orderBy("cohort_month", "months_since_first")
+    )
+
+
+COHORT_RETENTION_SQL = f"""
+WITH {S.CUSTOMER_ORDERS_CTE},
+pm AS (
+    SELECT DISTINCT customer_unique_id, date_trunc('month', order_purchase_timestamp) AS m
+    FROM co WHERE customer_unique_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL
+),
+firsts AS (SELECT customer_unique_id, min(m) AS c FROM pm GROUP BY customer_unique_id),
+cells AS (
+    SELECT f.c, (year(pm.m) - year(f.c)) * 12 + month(pm.m) - month(f.c) AS k, count(*) AS active
+    FROM pm JOIN firsts f ON f.customer_unique_id = pm.customer_unique_id
+    GROUP BY 1, 2
+),
+sizes AS (SELECT c, active AS size FROM cells WHERE k = 0)
+SELECT strftime(cells.c, '%Y-%m') AS cohort_month, CAST(k AS INTEGER) AS months_since_first,
+       CAST(size AS BIGINT) AS cohort_customers, CAST(active AS BIGINT) AS active_customers,
+       {S.pct("active", "size")} AS retention_pct
+FROM cells JOIN sizes ON sizes.c = cells.c
+"""

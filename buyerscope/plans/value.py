@@ -193,3 +193,108 @@ REVENUE_CONCENTRATION_SQL = _CONCENTRATION_BODY + """
 ORDER BY total_spend DESC, customer_unique_id ASC NULLS FIRST
 LIMIT 50
 """
+
+
+def customer_lifetime_value(t: ShopTables) -> DataFrame:
+    """Per person: delivered-order spend to date, active span and spend per active month.
+
+    total_orders counts distinct orders, active_months the distinct calendar
+    months with a paid delivered order, lifetime_days the calendar days from
+    the first to the last purchase. avg_order_value and avg_monthly_spend are
+    exact decimal quotients rounded to cents. People with no id are left out.
+    Largest spend first, ties by person.
+    """
+    paid = customer_payments(t).filter(F.col("customer_unique_id").isNotNull())
+    ts = F.col("order_purchase_timestamp")
+    per_person = paid.groupBy("customer_unique_id").agg(
+        F.count_distinct("order_id").alias("_orders"),
+        F.count_distinct(F.date_format(ts, "yyyy-MM")).alias("_months"),
+        F.sum("payment_value").alias("_spend"),
+        F.min(ts).alias("first_purchase"),
+        F.max(ts).alias("last_purchase"),
+    )
+    return per_person.select(
+        "customer_unique_id",
+        F.col("_orders").cast("bigint").alias("total_orders"),
+        N.money(F.col("_spend")).alias("total_spend"),
+        N.mean(F.col("_spend"), F.col("_orders"), 2).alias("avg_order_value"),
+        "first_purchase",
+        "last_purchase",
+        days_between(F.col("last_purchase"), F.col("first_purchase")).cast("bigint").alias("lifetime_days"),
+        F.col("_months").cast("bigint").alias("active_months"),
+        N.mean(F.col("_spend"), F.col("_months"), 2).alias("avg_monthly_spend"),
+    ).orderBy(F.col("total_spend").desc(), "customer_unique_id")
+
+
+CUSTOMER_LIFETIME_VALUE_SQL = f"""
+WITH {S.PAID_ROWS_CTE},
+g AS (
+    SELECT customer_unique_id, count(DISTINCT order_id) AS n_orders,
+           count(DISTINCT strftime(order_purchase_timestamp, '%Y-%m')) AS n_months,
+           sum(payment_value) AS spend,
+           min(order_purchase_timestamp) AS first_purchase, max(order_purchase_timestamp) AS last_purchase
+    FROM paid WHERE customer_unique_id IS NOT NULL GROUP BY customer_unique_id
+)
+SELECT customer_unique_id, CAST(n_orders AS BIGINT) AS total_orders, {S.money("spend")} AS total_spend,
+       {S.money_mean("spend", "n_orders")} AS avg_order_value,
+       first_purchase, last_purchase,
+       CAST(date_diff('day', CAST(first_purchase AS DATE), CAST(last_purchase AS DATE)) AS BIGINT) AS lifetime_days,
+       CAST(n_months AS BIGINT) AS active_months,
+       {S.money_mean("spend", "n_months")} AS avg_monthly_spend
+FROM g
+"""
+
+
+def review_response_times(t: ShopTables) -> DataFrame:
+    """Days from review creation to its answer, per score and delivery band.
+
+    Covers answered reviews of orders with a delivery date; the band is the
+    one of the delivery-delay report. Days are calendar days; the mean is
+    exact and rounded to two places. Low scores on late orders with slow
+    answers are the follow-up list for the service team.
+    """
+    orders = t.shop_orders.filter(F.col("order_delivered_customer_date").isNotNull()).select(
+        "order_id",
+        delivery_status(
+            days_between(F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date"))
+        ).alias("delivery_status"),
+    )
+    reviews = t.order_reviews.filter(
+        F.col("review_creation_date").isNotNull() & F.col("review_answer_timestamp").isNotNull()
+    ).select(
+        "order_id",
+        "review_score",
+        days_between(F.col("review_answer_timestamp"), F.col("review_creation_date")).alias("_days"),
+    )
+    return (
+        reviews.join(orders, "order_id")
+        .groupBy("review_score", "delivery_status")
+        .agg(
+            F.count(F.lit(1)).alias("reviews"),
+            N.exact_mean_of("_days", 2).alias("avg_response_days"),
+            F.max("_days").cast("bigint").alias("max_response_days"),
+        )
+        .orderBy(F.col("review_score").asc_nulls_first(), "delivery_status")
+    )
+
+
+REVIEW_RESPONSE_TIMES_SQL = f"""
+WITH d AS (
+    SELECT o.order_id,
+           date_diff('day', CAST(o.order_estimated_delivery_date AS DATE), CAST(o.order_delivered_customer_date AS DATE)) AS delay
+    FROM shop_orders o WHERE o.order_delivered_customer_date IS NOT NULL
+),
+r AS (
+    SELECT order_id, review_score,
+           date_diff('day', CAST(review_creation_date AS DATE), CAST(review_answer_timestamp AS DATE)) AS days
+    FROM order_reviews WHERE review_creation_date IS NOT NULL AND review_answer_timestamp IS NOT NULL
+)
+SELECT r.review_score,
+       CASE WHEN delay <= 0 THEN 'On Time / Early' WHEN delay <= 3 THEN 'Slightly Late (1–3 days)'
+            WHEN delay <= 7 THEN 'Late (4–7 days)' ELSE 'Very Late (7+ days)' END AS delivery_status,
+       count(*) AS reviews,
+       {S.int_mean("sum(r.days)", "count(r.days)", 2)} AS avg_response_days,
+       CAST(max(r.days) AS BIGINT) AS max_response_days
+FROM r JOIN d ON d.order_id = r.order_id
+GROUP BY 1, 2
+"""

@@ -39,6 +39,9 @@ CASES = {
     "customer_order_history": (retention.customer_order_history, retention.CUSTOMER_ORDER_HISTORY_SQL),
     "first_orders": (retention.first_orders, retention.FIRST_ORDERS_SQL),
     "monthly_new_customers": (retention.monthly_new_customers, retention.MONTHLY_NEW_CUSTOMERS_SQL),
+    "cohort_retention": (retention.cohort_retention, retention.COHORT_RETENTION_SQL),
+    "customer_lifetime_value": (value.customer_lifetime_value, value.CUSTOMER_LIFETIME_VALUE_SQL),
+    "review_response_times": (value.review_response_times, value.REVIEW_RESPONSE_TIMES_SQL),
     "loyalty_tiers": (value.loyalty_tiers, value.LOYALTY_TIERS_SQL),
     "loyalty_tiers_all": (value.loyalty_tiers_all, value.LOYALTY_TIERS_ALL_SQL),
     "churn_risk": (value.churn_risk, value.CHURN_RISK_SQL),

@@ -228,3 +228,49 @@ def test_first_orders_keep_ties(spark):
     )
     assert sorted(r["order_id"] for r in retention.first_orders(t).collect()) == ["o1", "o2"]
     assert [tuple(r) for r in retention.monthly_new_customers(t).collect()] == [("2018-01", 1)]
+
+
+def test_cohort_retention_counts_people_per_calendar_month(spark):
+    t = make_tables(
+        spark,
+        customers=[account("c1", "p1"), account("c2", "p1"), account("c3", "p2"), account("c4", None)],
+        shop_orders=[
+            # p1 starts in December through one account and returns in January and March through another.
+            order("o1", "c1", bought=ts("2017-12-31", 23)),
+            order("o2", "c2", bought=ts("2018-01-01", 0)),
+            order("o3", "c2", bought=ts("2018-01-20")),
+            order("o4", "c1", bought=ts("2018-03-05")),
+            # Not delivered, no purchase time, or no person: left out.
+            order("o5", "c3", status="canceled", bought=ts("2017-11-01")),
+            order("o6", "c3", bought=None),
+            order("o7", "c4", bought=ts("2017-12-01")),
+            order("o8", "c3", bought=ts("2017-12-02")),
+        ],
+    )
+    got = [tuple(r) for r in retention.cohort_retention(t).collect()]
+    assert got == [
+        ("2017-12", 0, 2, 2, 100.0),
+        ("2017-12", 1, 2, 1, 50.0),
+        ("2017-12", 3, 2, 1, 50.0),
+    ]
+
+
+def test_lifetime_value_spreads_spend_over_active_months(spark):
+    t = make_tables(
+        spark,
+        customers=[account("c1", "p1"), account("c2", "p1")],
+        shop_orders=[
+            order("o1", "c1", bought=ts("2018-01-05")),
+            order("o2", "c2", bought=ts("2018-01-25")),
+            order("o3", "c1", bought=ts("2018-03-01")),
+            order("o4", "c1", status="shipped", bought=ts("2018-04-01")),
+        ],
+        order_payments=[pay("o1", 1, "10.00"), pay("o1", 2, "0.01"), pay("o2", 1, "20.00"), pay("o3", 1, "5.00"), pay("o4", 1, "99.00")],
+    )
+    (row,) = value.customer_lifetime_value(t).collect()
+    assert row["total_orders"] == 3
+    assert row["total_spend"] == 35.01
+    assert row["avg_order_value"] == 11.67
+    assert row["active_months"] == 2
+    assert row["avg_monthly_spend"] == 17.51
+    assert row["lifetime_days"] == 55
