@@ -8,6 +8,7 @@ key) and quarantined rows, so downstream joins stop inflating.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -159,7 +160,27 @@ def key_quarantine_report(t: ShopTables) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
-def quarantine_key_violations(t: ShopTables, target: str) -> DataFrame:
+def _quarantine_table(t: ShopTables, name: str, key: tuple[str, ...], target: str) -> None:
+    df = t.table(name)
+    versions, per_key = classify_keys(df, key)
+    versions = versions.persist(StorageLevel.MEMORY_AND_DISK)
+    per_key = per_key.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        renamed = [F.col(c).alias(f"_key_{c}") for c in key]
+        bad = per_key.filter(F.col("reason").isin("null_key", "conflicting_rows")).select(*renamed, "reason")
+        good = per_key.filter(F.col("reason").isNull() | (F.col("reason") == "repeated_rows")).select(*renamed)
+        same_key = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in key])
+        clean = versions.join(good, same_key, "left_semi").select(*df.columns)
+        quarantined = df.join(bad, same_key, "inner").select(*df.columns, F.lit(name).alias("table_name"), "reason")
+        write_table(clean, f"{target}/clean/{name}")
+        write_table(quarantined, f"{target}/quarantine/{name}")
+        write_table(_report_rows(per_key, name, key).drop("table_name"), f"{target}/report/table_name={name}")
+    finally:
+        per_key.unpersist()
+        versions.unpersist()
+
+
+def quarantine_key_violations(t: ShopTables, target: str, parallelism: int = 3) -> DataFrame:
     """Split each keyed table into clean and quarantined rows and report the quarantined keys.
 
     Writes under ``target``: ``clean/<table>`` with one row per good key (exact
@@ -170,25 +191,13 @@ def quarantine_key_violations(t: ShopTables, target: str) -> DataFrame:
 
     The per-key classification feeds three writes, so it is persisted for
     the duration of one table's writes (a lost block is recomputed from its
-    lineage) and released before the next table.
+    lineage) and released afterwards. Up to ``parallelism`` tables are
+    processed at once as concurrent Spark jobs, so the small tables' stages
+    share the cluster instead of queueing behind each other.
     """
     spark = t.spark
-    for name, key in PRIMARY_KEYS.items():
-        df = t.table(name)
-        versions, per_key = classify_keys(df, key)
-        versions = versions.persist(StorageLevel.MEMORY_AND_DISK)
-        per_key = per_key.persist(StorageLevel.MEMORY_AND_DISK)
-        renamed = [F.col(c).alias(f"_key_{c}") for c in key]
-        bad = per_key.filter(F.col("reason").isin("null_key", "conflicting_rows")).select(*renamed, "reason")
-        good = per_key.filter(F.col("reason").isNull() | (F.col("reason") == "repeated_rows")).select(*renamed)
-        same_key = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in key])
-        clean = versions.join(good, same_key, "left_semi").select(*df.columns)
-        quarantined = df.join(bad, same_key, "inner").select(*df.columns, F.lit(name).alias("table_name"), "reason")
-        write_table(clean, f"{target}/clean/{name}")
-        write_table(quarantined, f"{target}/quarantine/{name}")
-        write_table(_report_rows(per_key, name, key).drop("table_name"), f"{target}/report/table_name={name}")
-        per_key.unpersist()
-        versions.unpersist()
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(lambda item: _quarantine_table(t, item[0], item[1], target), PRIMARY_KEYS.items()))
     report = spark.read.schema(QUARANTINE_REPORT_SCHEMA).parquet(f"{target}/report")
     return report.select(*QUARANTINE_REPORT_SCHEMA.fieldNames())
 
