@@ -144,6 +144,10 @@ def rfm_segment_summary(spark: SparkSession, source: str) -> DataFrame:
     return rfm.rfm_segment_summary(load_tables(spark, source))
 
 
+def segment_review_scores(spark: SparkSession, source: str) -> DataFrame:
+    return rfm.segment_review_scores(load_tables(spark, source))
+
+
 def rfm_cell_counts(spark: SparkSession, source: str) -> DataFrame:
     return rfm.rfm_cell_counts(load_tables(spark, source))
 

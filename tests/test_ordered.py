@@ -54,6 +54,9 @@ def test_rfm_and_concentration_are_the_same_spread_out(small_tables):
     assert rows_of(value.revenue_concentration_all(small_tables)) == rows_of(
         value.revenue_concentration_all(small_tables, local_limit=0)
     )
+    assert rows_of(rfm.segment_review_scores(small_tables)) == rows_of(
+        rfm.segment_review_scores(small_tables, local_limit=0)
+    )
 
 
 def test_summary_counts_add_up(small_tables):
