@@ -11,8 +11,13 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+# Where the folder is recorded when a running session refuses to change
+# spark.checkpoint.dir (a core setting, fixed once the context starts).
+WORK_DIR_KEY = "spark.buyerscope.checkpoint.dir"
+
 # Settings the analyses rely on: adaptive execution re-plans joins and
 # coalesces small shuffles at run time and splits skewed join partitions
 # (one product sits on about a tenth of all order lines).
@@ -44,6 +49,9 @@ def build_session(
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
+    if checkpoint_dir and "spark.checkpoint.dir" not in conf:
+        # Only takes effect when this call starts the context.
+        conf["spark.checkpoint.dir"] = checkpoint_dir
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -53,8 +61,15 @@ def build_session(
 
 
 def use_checkpoint_dir(spark: SparkSession, path: str) -> None:
-    """Name ``path`` as the session's shared checkpoint folder."""
-    spark.conf.set("spark.checkpoint.dir", path)
+    """Name ``path`` as the session's shared checkpoint folder.
+
+    A running context refuses a new ``spark.checkpoint.dir``; the folder is
+    then recorded under :data:`WORK_DIR_KEY` for this session instead.
+    """
+    try:
+        spark.conf.set("spark.checkpoint.dir", path)
+    except AnalysisException:
+        spark.conf.set(WORK_DIR_KEY, path)
     spark.sparkContext.setCheckpointDir(path)
 
 
@@ -63,6 +78,8 @@ def shared_dir(spark: SparkSession, required: bool = True) -> str | None:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not value:
+        value = spark.conf.get(WORK_DIR_KEY, None)
     if not value and required:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "

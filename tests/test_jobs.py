@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from buyerscope.plans import customers, report, rfm
+from buyerscope.session import shared_dir, use_checkpoint_dir
 from buyerscope.sources.schemas import SCHEMAS
 from buyerscope.sources.tables import create_tables, load_typed_table, table_path
 from conftest import rows_of
@@ -76,3 +77,11 @@ def test_report_writes_every_analysis_and_replaces_on_rerun(small_tables, tmp_pa
     assert first == second
     spark = small_tables.spark
     assert spark.read.parquet(f"{target}/rfm_segments").count() == rfm.rfm_segments(small_tables).count()
+
+
+def test_checkpoint_folder_can_be_named_on_a_running_session(spark, tmp_path):
+    before = shared_dir(spark)
+    use_checkpoint_dir(spark, str(tmp_path))
+    # A folder named by the cluster wins; otherwise the one just named is used.
+    assert shared_dir(spark) in (before, str(tmp_path))
+    spark.sparkContext.setCheckpointDir(before)
