@@ -240,7 +240,8 @@ def descending_running_share(
         running = bucketed.join(F.broadcast(offsets), "_bucket").select(
             value_col, (F.col("_offset") + F.sum("_value_sum").over(within)).alias(running_col)
         )
-    total = df.agg(F.sum(value_col).alias(total_col))
+    # The grand total is a scalar subquery: one row, computed once.
+    total = df.agg(F.sum(value_col)).scalar()
     # NULL values never equal anything, so they join with a null-safe equality.
     joined = df.join(running, df[value_col].eqNullSafe(running[value_col]), "left").drop(running[value_col])
-    return joined.crossJoin(F.broadcast(total))
+    return joined.withColumn(total_col, total)

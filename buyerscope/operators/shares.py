@@ -11,13 +11,9 @@ from buyerscope.functions import numeric as N
 def with_share_of_total(df: DataFrame, value_col: str, out_col: str, places: int = 2) -> DataFrame:
     """Add ``out_col`` = 100 * value / column total, rounded half away from zero.
 
-    The total is a one-row aggregate joined to every row (a broadcast of one
-    row), not a window over all rows, so no task has to see every group.
-    Spark reuses the shuffle of ``df`` for both sides.
+    The total is a scalar subquery (a one-row aggregate with partial sums per
+    task, computed once), not a window over all rows, so no task has to see
+    every group. Adaptive execution reuses the shuffle of ``df`` for both.
     """
-    total = df.agg(F.sum(value_col).alias("_share_total"))
-    return (
-        df.crossJoin(F.broadcast(total))
-        .withColumn(out_col, N.percent(F.col(value_col), F.col("_share_total"), places))
-        .drop("_share_total")
-    )
+    total = df.agg(F.sum(value_col)).scalar()
+    return df.withColumn(out_col, N.percent(F.col(value_col), total, places))

@@ -19,14 +19,20 @@ def dataset_overview(t: ShopTables) -> DataFrame:
     """
     people = t.customers.agg(F.count_distinct("customer_unique_id").alias("unique_customers"))
     orders = t.shop_orders.agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.min("order_purchase_timestamp").alias("first_order"),
-        F.max("order_purchase_timestamp").alias("last_order"),
-    )
-    items = t.order_items.agg(F.count(F.lit(1)).alias("total_items"))
-    # Three one-row aggregates: the cross joins pair single rows.
-    return people.crossJoin(orders).crossJoin(items).select(
-        "unique_customers", "total_orders", "total_items", "first_order", "last_order"
+        F.struct(
+            F.count(F.lit(1)).alias("total_orders"),
+            F.min("order_purchase_timestamp").alias("first_order"),
+            F.max("order_purchase_timestamp").alias("last_order"),
+        )
+    ).scalar()
+    items = t.order_items.agg(F.count(F.lit(1))).scalar()
+    # Three one-row aggregates; the other two are scalar subqueries.
+    return people.select(
+        "unique_customers",
+        orders["total_orders"].alias("total_orders"),
+        items.alias("total_items"),
+        orders["first_order"].alias("first_order"),
+        orders["last_order"].alias("last_order"),
     )
 
 

@@ -78,16 +78,14 @@ def referential_gaps(t: ShopTables) -> DataFrame:
     for child, col, parent, parent_col in REFERENCES:
         refs = t.table(child).select(F.col(col).alias("_ref"))
         parents = t.table(parent).select(F.col(parent_col).alias("_ref"))
-        orphans = refs.filter(F.col("_ref").isNotNull()).join(parents, "_ref", "left_anti").agg(
-            F.count(F.lit(1)).alias("orphan_rows")
-        )
+        orphans = refs.filter(F.col("_ref").isNotNull()).join(parents, "_ref", "left_anti").agg(F.count(F.lit(1)))
         counts = refs.agg(
             F.count(F.lit(1)).alias("child_rows"),
             F.count(F.when(F.col("_ref").isNull(), 1)).alias("null_refs"),
         )
         reports.append(
-            counts.crossJoin(orphans).select(
-                F.lit(f"{child}.{col}").alias("link"), "child_rows", "null_refs", "orphan_rows"
+            counts.select(
+                F.lit(f"{child}.{col}").alias("link"), "child_rows", "null_refs", orphans.scalar().alias("orphan_rows")
             )
         )
     return reduce(DataFrame.unionByName, reports)
