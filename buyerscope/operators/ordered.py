@@ -173,17 +173,19 @@ def quantile_tiles(
     row_bound: int | None = None,
     local_limit: int | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Add ``tile_col``: exact equal-count tiles 1..n over the order ``keys``.
 
     Same result as ``NTILE(n) OVER (ORDER BY keys)``. The keys must identify a
     row (end them with a unique column) so that ties are broken the same way in
-    every task.
+    every task. ``n_rows``, when given, is the exact row count of ``df`` (it
+    only sizes the buckets) and saves counting it again.
     """
     if use_native(row_bound, local_limit):
         return df.withColumn(tile_col, F.ntile(n).over(Window.orderBy(*_orders(keys))))
 
-    n_rows = df.count()
+    n_rows = df.count() if n_rows is None else n_rows
     splits = split_points(df, keys, n_rows, rows_per_bucket)
     bucketed = df.withColumn("_bucket", bucket_column(df, keys, splits))
     # One row per bucket: a bounded table, prefix-summed and broadcast.
