@@ -148,6 +148,10 @@ def segment_review_scores(spark: SparkSession, source: str) -> DataFrame:
     return rfm.segment_review_scores(load_tables(spark, source))
 
 
+def segment_category_mix(spark: SparkSession, source: str) -> DataFrame:
+    return rfm.segment_category_mix(load_tables(spark, source))
+
+
 def rfm_cell_counts(spark: SparkSession, source: str) -> DataFrame:
     return rfm.rfm_cell_counts(load_tables(spark, source))
 

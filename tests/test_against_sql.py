@@ -28,6 +28,7 @@ CASES = {
     "rfm_segment_summary": (rfm.rfm_segment_summary, rfm.RFM_SEGMENT_SUMMARY_SQL),
     "rfm_cell_counts": (rfm.rfm_cell_counts, rfm.RFM_CELL_COUNTS_SQL),
     "segment_review_scores": (rfm.segment_review_scores, rfm.SEGMENT_REVIEW_SCORES_SQL),
+    "segment_category_mix": (rfm.segment_category_mix, rfm.SEGMENT_CATEGORY_MIX_SQL),
     "rfm_segment_migration": (rfm.rfm_segment_migration, rfm.RFM_SEGMENT_MIGRATION_SQL),
     "order_value_quintiles": (rfm.order_value_quintiles, rfm.ORDER_VALUE_QUINTILES_SQL),
     "top_categories": (categories.top_categories, categories.TOP_CATEGORIES_SQL),
