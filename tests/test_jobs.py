@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import functions as F
 
 from buyerscope.plans import customers, report, rfm
@@ -30,10 +32,12 @@ def test_loader_keeps_text_exact(spark, tmp_path):
 
 
 def test_create_tables_is_repeatable(spark):
-    created = create_tables(spark, "buyerscope_test_db")
+    # A fresh name per run, so folders left in a shared warehouse never collide.
+    db = f"buyerscope_test_{uuid.uuid4().hex[:12]}"
+    created = create_tables(spark, db)
     assert len(created) == 6
-    assert create_tables(spark, "buyerscope_test_db") == created
-    assert spark.table("buyerscope_test_db.products").schema.fieldNames() == SCHEMAS["products"].fieldNames()
+    assert create_tables(spark, db) == created
+    assert spark.table(f"{db}.products").schema.fieldNames() == SCHEMAS["products"].fieldNames()
 
 
 def test_people_by_state_estimate_within_five_percent(small_tables):
