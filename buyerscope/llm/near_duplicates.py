@@ -2,7 +2,8 @@
 
 Two documents link when the Jaccard similarity of their shingle sets is at least
 three quarters, and a group is everything that links connect. The join is exact. It
-rests on one fact: of a document's n shingles, a linked one lacks at most n / 4.
+rests on one fact: of a document's n shingles, a linked one lacks at most n / 4, and at
+most n / 7 if it isn't the larger of the two.
 
 1. Shingles that no other document has are dropped by one shuffle. A document with
    more than n / 4 of them links with nothing, which settles most documents,
@@ -13,8 +14,8 @@ rests on one fact: of a document's n shingles, a linked one lacks at most n / 4.
 3. Members are verified against one document of their group, and groups against one
    neighbour; what links is one component. This is repeated with other neighbours,
    so a large group of copies costs a few comparisons for each member.
-4. All pairs with a common prefix shingle that still lie in different components
-   are verified.
+4. All pairs that still lie in different components are verified if they share a
+   shingle of the larger one's prefix and of the smaller one's short prefix, for n / 7.
 
 Hashes below a threshold stand for the shingles of long documents: what holds for a
 set holds for its part with small hashes too, as long as that has more than n / 4.
@@ -122,22 +123,29 @@ def _few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else rows
 
 
+def _alive(rows: DataFrame, about: DataFrame, store: Store) -> DataFrame:
+    """Documents that may have a link, with the number of their rarest shared shingles that are needed."""
+    each = rows.groupBy("doc_id", "size_class").agg(F.count("*").alias("shared"))
+    needed = F.floor(F.col("size") / 4) - F.col("emitted") + F.col("shared") + 1
+    return store(each.join(about, ["doc_id", "size_class"]).withColumn("needed", needed).where("needed > 0").select("doc_id", "size_class", "size", "needed"))
+
+
 def _prefixes(rows: DataFrame, about: DataFrame, store: Store) -> DataFrame:
-    """The rarest shared shingles of every document that may have a link."""
-    spare = F.floor(F.col("size") / 4) - F.col("emitted")
+    """The rarest shared shingles of every document that may have a link.
+
+    Shingles that only settled documents share are single again, which settles
+    further documents.
+    """
     for _ in range(2):
-        each = rows.groupBy("doc_id", "size_class").agg(F.count("*").alias("shared"))
-        alive = each.join(about, ["doc_id", "size_class"]).withColumn("needed", spare + F.col("shared") + 1).where("needed > 0")
-        rows = rows.select("shingle", "doc_id", "size_class").join(alive.select("doc_id", "size_class", "size", "needed"), ["doc_id", "size_class"])
-        rows = store(rows)
-        counts = rows.groupBy("shingle").agg(F.count("*").alias("docs")).where("docs > 1")
-        rows = store(rows.join(counts, "shingle"))
-    # What is single by now counts among the rarest.
-    each = rows.groupBy("doc_id", "size_class").agg(F.count("*").alias("shared"))
-    alive = each.join(about, ["doc_id", "size_class"]).withColumn("needed", spare + F.col("shared") + 1).where("needed > 0")
+        alive = _alive(rows, about, store)
+        dealt = rows.select("shingle", "doc_id", "size_class").join(_few(alive.select("doc_id", "size_class")), ["doc_id", "size_class"]).repartition("shingle")
+        counts = dealt.groupBy("shingle").agg(F.count("*").alias("docs")).where("docs > 1")
+        rows = store(dealt.join(counts, "shingle"))
+    alive = _alive(rows, about, store)
     rarest = F.row_number().over(Window.partitionBy("doc_id", "size_class").orderBy("docs", "shingle"))
-    rows = rows.drop("size", "needed").join(alive.select("doc_id", "size_class", "size", "needed"), ["doc_id", "size_class"])
-    return store(rows.withColumn("rank", rarest).where("rank <= needed").select("shingle", "doc_id", "size_class", "size"))
+    rows = rows.join(_few(alive), ["doc_id", "size_class"]).withColumn("rank", rarest).where("rank <= needed")
+    short = F.col("rank") <= F.col("needed") - F.floor(F.col("size") / 4) + F.floor(F.col("size") / 7)
+    return store(rows.select("shingle", "doc_id", "size_class", "size", short.alias("short"), (F.col("needed") / F.col("size")).alias("central")))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
@@ -153,14 +161,19 @@ def _verified(pairs: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
 
 def _labelled(prefixes: DataFrame, labels: DataFrame) -> DataFrame:
     """Prefix rows with their component, of the shingles that still join several components."""
-    rows = prefixes.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    rows = prefixes.join(_few(labels.withColumnRenamed("node", "doc_id")), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     mixed = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("shingle")
     return rows.join(mixed, "shingle")
 
 
 def _neighbours(rows: DataFrame, turn: int) -> DataFrame:
-    """For each document the one of another component with which it shares most prefixes, among one for each shingle."""
-    chosen = rows.groupBy("shingle").agg(F.min_by(F.struct("doc_id", "component"), F.xxhash64("component", F.lit(turn))).alias("hub"))
+    """For each document the one of another component with which it shares most prefixes, among one for each shingle.
+
+    At first that one has the fewest shingles of its own: in a group of edited copies it
+    is nearest to the original, and so links with most others. Later it is any.
+    """
+    order = F.xxhash64("doc_id", F.lit(turn)) if turn else F.col("central")
+    chosen = rows.groupBy("shingle").agg(F.max_by(F.struct("doc_id", "component"), F.struct(order, "doc_id")).alias("hub"))
     met = rows.join(chosen, "shingle").where("hub.component <> component")
     counted = met.groupBy("doc_id", F.col("hub.doc_id").alias("hub")).agg(F.count("*").alias("n"))
     best = counted.groupBy("doc_id").agg(F.max_by("hub", F.struct("n", "hub")).alias("hub"))
@@ -169,15 +182,13 @@ def _neighbours(rows: DataFrame, turn: int) -> DataFrame:
 
 def _every_pair(rows: DataFrame) -> DataFrame:
     """All pairs of documents of different components that share a prefix shingle and may be alike in size."""
-    members = rows.select("shingle", "component", "doc_id", "size")
-    parts = members.groupBy("shingle", "component").agg(F.min("size").alias("least"), F.max("size").alias("most"))
-    one = parts.select("shingle", F.col("component").alias("c1"), F.col("least").alias("least1"), F.col("most").alias("most1"))
-    two = parts.select("shingle", F.col("component").alias("c2"), F.col("least").alias("least2"), F.col("most").alias("most2"))
-    couples = one.join(two, "shingle").where("c1 < c2 and 4 * most1 >= 3 * least2 and 4 * most2 >= 3 * least1").select("shingle", "c1", "c2")
-    a = members.select("shingle", F.col("component").alias("c1"), F.col("doc_id").alias("a"), F.col("size").alias("size_a"))
-    b = members.select("shingle", F.col("component").alias("c2"), F.col("doc_id").alias("b"), F.col("size").alias("size_b"))
-    pairs = couples.join(a, ["shingle", "c1"]).join(b, ["shingle", "c2"])
-    return pairs.where("4 * size_a >= 3 * size_b and 4 * size_b >= 3 * size_a").select("a", "b").distinct()
+    smaller = rows.where("short").select("shingle", F.col("component").alias("c1"), F.col("doc_id").alias("a"), F.col("size").alias("size_a"))
+    larger = rows.select("shingle", F.col("component").alias("c2"), F.col("doc_id").alias("b"), F.col("size").alias("size_b"), F.col("short").alias("short_b"))
+    one = smaller.groupBy("shingle", "c1").agg(F.min("size_a").alias("least_a"), F.max("size_a").alias("most_a"))
+    two = larger.groupBy("shingle", "c2").agg(F.min("size_b").alias("least_b"), F.max("size_b").alias("most_b"))
+    couples = one.join(two, "shingle").where("c1 <> c2 and least_a <= most_b and 4 * most_a >= 3 * least_b").select("shingle", "c1", "c2")
+    pairs = couples.join(smaller, ["shingle", "c1"]).join(larger, ["shingle", "c2"])
+    return pairs.where("size_a <= size_b and 4 * size_a >= 3 * size_b and (size_a < size_b or short_b and a < b)").select("a", "b").distinct()
 
 
 def find_groups(docs: DataFrame) -> DataFrame:
