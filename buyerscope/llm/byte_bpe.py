@@ -39,9 +39,8 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
 
 
-def _as_characters(raw: bytes) -> str:
-    """One character from U+0100 to U+01FF for each byte."""
-    return "".join([chr(0x100 + b) for b in raw])
+#: One character from U+0100 to U+01FF for each byte.
+_CHARACTERS = {b: chr(0x100 + b) for b in range(256)}
 
 
 def _field(number: int, value: bytes | int | float) -> bytes:
@@ -66,7 +65,7 @@ def sentencepiece_model(ranks: dict[bytes, int]) -> bytes:
     pieces = sorted(ranks, key=ranks.__getitem__)
     if [ranks[p] for p in pieces] != list(range(len(pieces))):
         raise ValueError("ranks must run from 0 without a gap")
-    model = [_field(1, _field(1, _as_characters(p).encode()) + _field(2, -float(i)) + _field(3, _NORMAL)) for i, p in enumerate(pieces)]
+    model = [_field(1, _field(1, p.decode("latin-1").translate(_CHARACTERS).encode()) + _field(2, -float(i)) + _field(3, _NORMAL)) for i, p in enumerate(pieces)]
     model.append(_field(1, _field(1, b"<unk>") + _field(2, 0.0) + _field(3, _UNKNOWN)))
     trainer = _field(3, _BPE) + _field(4, len(pieces) + 1)
     as_it_is = _field(1, b"identity") + _field(3, 0) + _field(4, 0) + _field(5, 0)
@@ -74,19 +73,25 @@ def sentencepiece_model(ranks: dict[bytes, int]) -> bytes:
 
 
 class _PartIds(dict):
-    """Ids of each part of a text as 32-bit integers, computed when first asked for."""
+    """Ids, as 32-bit integers, of the parts of texts met so far."""
 
     def __init__(self, codec: ByteBpe):
         super().__init__()
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=codec.model)
-        self.ranks = {piece: i for i, piece in enumerate(codec.pieces)}
-
-    def __missing__(self, part: str) -> bytes:
-        raw = part.encode()
-        whole = self.ranks.get(raw)
-        ids = [whole] if whole is not None else self.processor.encode(_as_characters(raw))
-        self[part] = found = np.array(ids, dtype=np.int32).tobytes()
-        return found
+        self.pieces = {piece: np.array([i], dtype=np.int32).tobytes() for i, piece in enumerate(codec.pieces)}
+
+    def learn(self, parts: set[str]) -> None:
+        """Encode parts together; one that is a piece itself needs no merges."""
+        if len(self) > REMEMBERED_PARTS:
+            self.clear()
+        new = [(part, part.encode()) for part in parts if part not in self]
+        self.update((part, self.pieces[raw]) for part, raw in new if raw in self.pieces)
+        longer = [(part, raw) for part, raw in new if raw not in self.pieces]
+        if longer:
+            # No UTF-8 text has the byte 255.
+            mapped = b"\xff".join([raw for _, raw in longer]).decode("latin-1").translate(_CHARACTERS).split(_CHARACTERS[0xFF])
+            for (part, _), ids in zip(longer, self.processor.encode(mapped, num_threads=1), strict=True):
+                self[part] = struct.pack(f"<{len(ids)}i", *ids)
 
 
 _encoders: dict[tuple[int, str], tuple[_PartIds, regex.Pattern]] = {}
@@ -106,12 +111,12 @@ class ByteBpe:
             _encoders[key] = _PartIds(self), regex.compile(self.pattern)
         return _encoders[key]
 
-    def encode(self, text: str) -> np.ndarray:
-        """Token ids of a text; no text is read as a special token."""
-        parts, pattern = self._encoder()
-        if len(parts) > REMEMBERED_PARTS:
-            parts.clear()
-        return np.frombuffer(b"".join(map(parts.__getitem__, pattern.findall(text))), dtype=np.int32)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of each text; no text is read as a special token."""
+        known, pattern = self._encoder()
+        parts = [pattern.findall(text) for text in texts]
+        known.learn(set().union(*parts))
+        return [np.frombuffer(b"".join(map(known.__getitem__, p)), dtype=np.int32) for p in parts]
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.pieces.__getitem__, ids))
@@ -131,7 +136,7 @@ def encode(docs: DataFrame, codec: ByteBpe, key: str = "doc_id", text: str = "te
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for group in text_groups(batch, "text"):
-                ids = [codec.encode(t or "") for t in group.column("text").to_pylist()]
+                ids = codec.encode([t or "" for t in group.column("text").to_pylist()])
                 offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
                 flat = pa.array(np.concatenate(ids), pa.int32())
                 yield pa.RecordBatch.from_arrays([group.column("key"), pa.ListArray.from_arrays(offsets, flat)], ["key", "token_ids"])
