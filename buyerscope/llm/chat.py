@@ -10,9 +10,11 @@ puts the text, which gives a loss mask without any marker inside.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,6 +30,7 @@ _ESCAPES = str.maketrans({"\\": "\\\\", "<": "\\l", "[": "\\b"})
 _UNESCAPES = {"\\\\": "\\", "\\l": "<", "\\b": "["}
 
 
+@lru_cache(maxsize=4096)  # every turn is rendered again with each one after it
 def escape(text: str) -> str:
     """The text without ``<`` and ``[``, with which every control string begins."""
     return text.translate(_ESCAPES)
@@ -113,8 +116,6 @@ def format_conversations(rows: DataFrame, template: Template = instruction_templ
 
 def formatted_digest(rows: DataFrame) -> DataFrame:
     """Per conversation: its turns and the text under its loss mask, read back from the formatted text."""
-    import hashlib
-
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
