@@ -3,8 +3,9 @@
 ``source`` holds one Parquet file or folder per table (``customers.parquet``,
 ``shop_orders.parquet``, ...). Each job reads the tables with their declared
 schemas, runs its analysis with default parameters and returns the result
-DataFrame. Jobs that write tables or keep state write under a fresh folder in
-the shared ``spark.checkpoint.dir``.
+DataFrame. Jobs that write tables or keep state take the folder for it as
+``work``: a stream called again with the same folder resumes where it stopped.
+Without one they write under a fresh folder in the shared ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -20,28 +21,28 @@ from buyerscope.streaming import running
 # ---------------------------------------------------------------- loading
 
 
-def load_customers(spark: SparkSession, source: str) -> DataFrame:
-    return load_typed_table(spark, source, "customers", f"{run_dir(spark, 'load')}/customers")
+def load_customers(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
+    return load_typed_table(spark, source, "customers", f"{work or run_dir(spark, 'load')}/customers")
 
 
-def load_shop_orders(spark: SparkSession, source: str) -> DataFrame:
-    return load_typed_table(spark, source, "shop_orders", f"{run_dir(spark, 'load')}/shop_orders")
+def load_shop_orders(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
+    return load_typed_table(spark, source, "shop_orders", f"{work or run_dir(spark, 'load')}/shop_orders")
 
 
-def load_order_items(spark: SparkSession, source: str) -> DataFrame:
-    return load_typed_table(spark, source, "order_items", f"{run_dir(spark, 'load')}/order_items")
+def load_order_items(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
+    return load_typed_table(spark, source, "order_items", f"{work or run_dir(spark, 'load')}/order_items")
 
 
-def load_order_payments(spark: SparkSession, source: str) -> DataFrame:
-    return load_typed_table(spark, source, "order_payments", f"{run_dir(spark, 'load')}/order_payments")
+def load_order_payments(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
+    return load_typed_table(spark, source, "order_payments", f"{work or run_dir(spark, 'load')}/order_payments")
 
 
-def load_order_reviews(spark: SparkSession, source: str) -> DataFrame:
-    return load_typed_table(spark, source, "order_reviews", f"{run_dir(spark, 'load')}/order_reviews")
+def load_order_reviews(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
+    return load_typed_table(spark, source, "order_reviews", f"{work or run_dir(spark, 'load')}/order_reviews")
 
 
-def load_products(spark: SparkSession, source: str) -> DataFrame:
-    return load_typed_table(spark, source, "products", f"{run_dir(spark, 'load')}/products")
+def load_products(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
+    return load_typed_table(spark, source, "products", f"{work or run_dir(spark, 'load')}/products")
 
 
 # ---------------------------------------------------------------- data quality
@@ -59,8 +60,8 @@ def referential_gaps(spark: SparkSession, source: str) -> DataFrame:
     return quality.referential_gaps(load_tables(spark, source))
 
 
-def quarantine_key_violations(spark: SparkSession, source: str) -> DataFrame:
-    return quality.quarantine_key_violations(load_tables(spark, source), run_dir(spark, "quarantine"))
+def quarantine_key_violations(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
+    return quality.quarantine_key_violations(load_tables(spark, source), work or run_dir(spark, "quarantine"))
 
 
 # ---------------------------------------------------------------- profile
@@ -276,42 +277,43 @@ def revenue_concentration_all(spark: SparkSession, source: str) -> DataFrame:
 # ---------------------------------------------------------------- publishing
 
 
-def publish_segmentation_report(spark: SparkSession, source: str) -> DataFrame:
-    return report.publish_segmentation_report(load_tables(spark, source), run_dir(spark, "report"))
+def publish_segmentation_report(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
+    return report.publish_segmentation_report(load_tables(spark, source), work or run_dir(spark, "report"))
 
 
 # ---------------------------------------------------------------- streaming
 #
-# Each stream job reads one table's file in ``source`` as a stream, runs until
-# every available file is processed and returns the running result table.
-# Progress, state and results live in a fresh run folder.
+# Each stream job reads one table in ``source``, a file or a folder of files, as a
+# stream, runs until every available file is processed and returns the running
+# result table. Progress, state and results live in the work folder.
 
 
 def _stream(spark: SparkSession, source: str, name: str):
-    return running.read_table_stream(spark, source, name, file_pattern=f"{name}.parquet")
+    # A stream's path may be a single file only as a pattern; this one matches just the table.
+    return running.read_table_stream(spark, f"{source}/{name}.parque[t]", name)
 
 
-def stream_order_status_counts(spark: SparkSession, source: str) -> DataFrame:
-    work = run_dir(spark, "stream-order-status")
+def stream_order_status_counts(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
+    work = work or run_dir(spark, "stream-order-status")
     orders = _stream(spark, source, "shop_orders")
     return running.run_order_status_counts(orders, f"{work}/result", f"{work}/checkpoint").read()
 
 
-def stream_payment_method_usage(spark: SparkSession, source: str) -> DataFrame:
-    work = run_dir(spark, "stream-payment-usage")
+def stream_payment_method_usage(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
+    work = work or run_dir(spark, "stream-payment-usage")
     payments = _stream(spark, source, "order_payments")
     return running.run_payment_method_usage(payments, f"{work}/result", f"{work}/checkpoint").read()
 
 
-def stream_delivery_delay_reviews(spark: SparkSession, source: str) -> DataFrame:
-    work = run_dir(spark, "stream-delivery-delay")
+def stream_delivery_delay_reviews(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
+    work = work or run_dir(spark, "stream-delivery-delay")
     reviews = _stream(spark, source, "order_reviews")
     orders = read_table(spark, table_path(source, "shop_orders"), "shop_orders")
     return running.run_delivery_delay_reviews(reviews, orders, f"{work}/result", f"{work}/checkpoint").read()
 
 
-def stream_monthly_new_customers(spark: SparkSession, source: str) -> DataFrame:
-    work = run_dir(spark, "stream-monthly-new")
+def stream_monthly_new_customers(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
+    work = work or run_dir(spark, "stream-monthly-new")
     orders = _stream(spark, source, "shop_orders")
     customers_table = read_table(spark, table_path(source, "customers"), "customers")
     result = running.run_monthly_new_customers(
@@ -320,8 +322,8 @@ def stream_monthly_new_customers(spark: SparkSession, source: str) -> DataFrame:
     return result.read_or_empty()
 
 
-def stream_rfm_metrics(spark: SparkSession, source: str) -> DataFrame:
-    work = run_dir(spark, "stream-rfm")
+def stream_rfm_metrics(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
+    work = work or run_dir(spark, "stream-rfm")
     payments = _stream(spark, source, "order_payments")
     result = running.run_rfm_metrics(
         payments, load_tables(spark, source), f"{work}/state", f"{work}/result", f"{work}/checkpoint"

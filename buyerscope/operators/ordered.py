@@ -1,40 +1,26 @@
 """Global order statistics without a single-partition window.
 
 ``F.ntile(n).over(Window.orderBy(...))`` and a running ``SUM`` over a global
-order are exact but move every row through one task. The distributed forms
-here give the same answers with work spread over many tasks:
-
-1. Split points over the whole (unique) sort key are taken from a bounded
-   sample, sorted by Spark, and frozen into the plan as literals. They only
-   affect balance, never results, and a re-run of a lost task sees the same
-   literals.
-2. Each row finds its bucket with a binary-search ``CASE`` tree over the split
-   points (log2 of the bucket count comparisons, code-generated).
-3. A per-bucket aggregate (one row per bucket, a proven bound) is prefix-summed
-   and broadcast back.
-4. Inside a bucket a window partitioned by the bucket finishes the job.
-
-For inputs whose row count is known to be small (``row_bound`` at or under
-``local_limit``) the native window is used: one task over a bounded input is
-faster than three stages.
+order are exact but move every row through one task. Here Spark sorts the rows
+over all tasks. Each task's share is a range of the order, so the number or the
+sum of rows in the shares before it (one value for each task) says where it
+begins. The sorted table is checkpointed, which keeps the shares the same when
+a task has to run again.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Inputs with at most this many rows may use the single-task native window.
-DEFAULT_LOCAL_LIMIT = 200_000
-# Target rows per bucket in the distributed form, and the cap on buckets.
-ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 512
-# Sampled keys per bucket when choosing split points.
-SAMPLES_PER_BUCKET = 64
+from buyerscope.session import ensure_checkpointing
+
+# monotonically_increasing_id numbers rows from 0 in each partition, above the partition's own number.
+_PARTITION_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -68,15 +54,6 @@ def _orders(keys: Sequence[SortKey]) -> list[Column]:
     return [k.order() for k in keys]
 
 
-def use_native(row_bound: int | None, local_limit: int | None) -> bool:
-    """True when the input is known to hold at most ``local_limit`` rows."""
-    limit = DEFAULT_LOCAL_LIMIT if local_limit is None else local_limit
-    return row_bound is not None and row_bound <= limit
-
-
-# ---------------------------------------------------------------- bucketing
-
-
 def _after(key: SortKey, col: Column, value) -> Column:
     """``col`` sorts strictly after the literal ``value`` under ``key``."""
     if value is None:
@@ -103,117 +80,48 @@ def _after_split(keys: Sequence[SortKey], types: dict, split: Sequence) -> Colum
     return expr
 
 
-def _bucket_tree(keys, types, splits, lo: int, hi: int) -> Column:
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(_after_split(keys, types, splits[mid]), _bucket_tree(keys, types, splits, mid + 1, hi)).otherwise(
-        _bucket_tree(keys, types, splits, lo, mid)
-    )
+# ---------------------------------------------------------------- operators
 
 
-def split_points(
-    df: DataFrame,
-    keys: Sequence[SortKey],
-    n_rows: int,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
-    seed: int = 17,
-) -> list[tuple]:
-    """Sorted split keys for about ``n_rows / rows_per_bucket`` buckets.
+def _stored(df: DataFrame) -> DataFrame:
+    ensure_checkpointing(df.sparkSession)
+    return df.checkpoint(eager=True)
 
-    At most ``max_buckets * SAMPLES_PER_BUCKET`` sampled keys reach the driver,
-    whatever the input size.
-    """
-    buckets = max(1, min(max_buckets, math.ceil(n_rows / max(1, rows_per_bucket))))
-    if buckets == 1 or n_rows == 0:
-        return []
-    wanted = buckets * SAMPLES_PER_BUCKET
-    fraction = min(1.0, wanted / n_rows)
-    names = [k.column for k in keys]
-    sample = df.select(*names).sample(fraction=fraction, seed=seed).orderBy(*_orders(keys)).limit(2 * wanted).collect()
-    if not sample:
-        return []
-    step = len(sample) / buckets
-    splits = []
-    for i in range(1, buckets):
-        row = sample[min(len(sample) - 1, int(i * step))]
-        point = tuple(row[n] for n in names)
-        if not splits or splits[-1] != point:
-            splits.append(point)
-    return splits
-
-
-def bucket_column(df: DataFrame, keys: Sequence[SortKey], splits: Sequence[tuple]) -> Column:
-    """Bucket index 0..len(splits) of each row: the number of split keys it follows."""
-    if not splits:
-        return F.lit(0)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    return _bucket_tree(keys, types, list(splits), 0, len(splits))
 
+def tile_ends(df: DataFrame, keys: Sequence[SortKey], n: int) -> list[tuple]:
+    """Sort keys of the last row of each of the first n - 1 equal-count tiles.
 
-# ---------------------------------------------------------------- operators
-
-
-def _tile_of(position: Column, total: Column, n: int) -> Column:
-    """NTILE(n) of a 1-based position among ``total`` rows: sizes differ by at
-    most one and the first ``total mod n`` tiles are one larger."""
-    q = F.floor(total / n)
-    e = total - q * n
-    big = e * (q + 1)
-    small_tile = e + F.floor((position - 1 - big) / F.greatest(q, F.lit(1))) + 1
-    return F.when(position <= big, F.floor((position - 1) / (q + 1)) + 1).otherwise(small_tile).cast("int")
-
-
-def quantile_tiles(
-    df: DataFrame,
-    keys: Sequence[SortKey],
-    tile_col: str,
-    n: int = 5,
-    row_bound: int | None = None,
-    local_limit: int | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    n_rows: int | None = None,
-) -> DataFrame:
+    The first ``rows mod n`` tiles are one row larger, as with NTILE.
+    """
+    names = [k.column for k in keys]
+    ordered = _stored(df.select(*names).orderBy(*_orders(keys)).withColumn("_id", F.monotonically_increasing_id()))
+    part = F.shiftright("_id", _PARTITION_BITS).alias("part")
+    shares = ordered.groupBy(part).agg(F.count(F.lit(1)).alias("rows")).orderBy("part").collect()
+    before = [0, *accumulate(r["rows"] for r in shares)]
+    size, larger = divmod(before[-1], n)
+    wanted = []
+    for position in sorted({j * size + min(j, larger) for j in range(1, n)} - {0}):
+        share = next(i for i, start in enumerate(before[1:]) if position <= start)
+        wanted.append((shares[share]["part"] << _PARTITION_BITS) + position - before[share] - 1)
+    rows = ordered.filter(F.col("_id").isin(wanted)).orderBy("_id").collect() if wanted else []
+    return [tuple(r[name] for name in names) for r in rows]
+
+
+def quantile_tiles(df: DataFrame, keys: Sequence[SortKey], tile_col: str, n: int = 5) -> DataFrame:
     """Add ``tile_col``: exact equal-count tiles 1..n over the order ``keys``.
 
     Same result as ``NTILE(n) OVER (ORDER BY keys)``. The keys must identify a
-    row (end them with a unique column) so that ties are broken the same way in
-    every task. ``n_rows``, when given, is the exact row count of ``df`` (it
-    only sizes the buckets) and saves counting it again.
+    row (end them with a unique column). The tile of a row is the number of tile
+    ends that it follows, so adding it needs no shuffle.
     """
-    if use_native(row_bound, local_limit):
-        return df.withColumn(tile_col, F.ntile(n).over(Window.orderBy(*_orders(keys))))
-
-    n_rows = df.count() if n_rows is None else n_rows
-    splits = split_points(df, keys, n_rows, rows_per_bucket)
-    bucketed = df.withColumn("_bucket", bucket_column(df, keys, splits))
-    # One row per bucket: a bounded table, prefix-summed and broadcast.
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
-    ordered = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(F.sum("_rows").over(ordered), F.lit(0)).alias("_offset"),
-        F.sum("_rows").over(Window.partitionBy()).alias("_total"),
-    )
-    within = Window.partitionBy("_bucket").orderBy(*_orders(keys))
-    return (
-        bucketed.join(F.broadcast(offsets), "_bucket")
-        .withColumn("_pos", F.col("_offset") + F.row_number().over(within))
-        .withColumn(tile_col, _tile_of(F.col("_pos"), F.col("_total"), n))
-        .drop("_bucket", "_offset", "_total", "_pos")
-    )
+    types = {f.name: f.dataType for f in df.schema.fields}
+    tile = F.lit(1)
+    for end in tile_ends(df, keys, n):
+        tile = tile + _after_split(keys, types, end).cast("int")
+    return df.withColumn(tile_col, tile)
 
 
-def descending_running_share(
-    df: DataFrame,
-    value_col: str,
-    running_col: str,
-    total_col: str,
-    row_bound: int | None = None,
-    local_limit: int | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-) -> DataFrame:
+def descending_running_share(df: DataFrame, value_col: str, running_col: str, total_col: str) -> DataFrame:
     """Add the sum of ``value_col`` over all rows whose value is >= this row's
     (ties share one result, as a ``RANGE`` frame) and the grand total.
 
@@ -221,27 +129,18 @@ def descending_running_share(
     by many rows never lands on one task; the running sum then runs over
     distinct values only and is joined back on the value.
     """
+    df = _stored(df)
+    order = desc(value_col, nulls_first=False).order()
     per_value = df.groupBy(value_col).agg(F.sum(value_col).alias("_value_sum"))
-    value_key = [desc(value_col, nulls_first=False)]
-
-    if use_native(row_bound, local_limit):
-        w = Window.orderBy(*_orders(value_key)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        running = per_value.select(value_col, F.sum("_value_sum").over(w).alias(running_col))
-    else:
-        n_values = per_value.count()
-        splits = split_points(per_value, value_key, n_values, rows_per_bucket)
-        bucketed = per_value.withColumn("_bucket", bucket_column(per_value, value_key, splits))
-        sums = bucketed.groupBy("_bucket").agg(F.sum("_value_sum").alias("_bucket_sum"))
-        prior = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = sums.select(
-            "_bucket", F.coalesce(F.sum("_bucket_sum").over(prior), F.lit(0).cast("decimal(38,2)")).alias("_offset")
-        )
-        within = Window.partitionBy("_bucket").orderBy(*_orders(value_key)).rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        running = bucketed.join(F.broadcast(offsets), "_bucket").select(
-            value_col, (F.col("_offset") + F.sum("_value_sum").over(within)).alias(running_col)
-        )
+    ordered = _stored(per_value.orderBy(order).withColumn("_part", F.spark_partition_id()))
+    sums = ordered.groupBy("_part").agg(F.sum("_value_sum").alias("_part_sum"))
+    prior = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_part", F.coalesce(F.sum("_part_sum").over(prior), F.lit(0).cast("decimal(38,2)")).alias("_offset"))
+    within = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One row for each task of the sort.
+    running = ordered.join(F.broadcast(offsets), "_part").select(
+        value_col, (F.col("_offset") + F.sum("_value_sum").over(within)).alias(running_col)
+    )
     # The grand total is a scalar subquery: one row, computed once.
     total = df.agg(F.sum(value_col)).scalar()
     # NULL values never equal anything, so they join with a null-safe equality.

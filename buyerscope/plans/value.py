@@ -146,7 +146,7 @@ GROUP BY 1
 """
 
 
-def revenue_concentration(t: ShopTables, limit: int | None = 50, local_limit: int | None = None) -> DataFrame:
+def revenue_concentration(t: ShopTables, limit: int | None = 50) -> DataFrame:
     """Biggest spenders with the running share of all delivered-order revenue and a band.
 
     cumulative_pct is 100 x (spend of everyone spending at least as much) /
@@ -156,8 +156,7 @@ def revenue_concentration(t: ShopTables, limit: int | None = 50, local_limit: in
     spend = customer_payments(t).groupBy("customer_unique_id").agg(
         F.round(F.sum("payment_value"), 2).alias("_spend")
     )
-    row_bound = t.order_payments.count()
-    ranked = descending_running_share(spend, "_spend", "_running", "_all", row_bound=row_bound, local_limit=local_limit)
+    ranked = descending_running_share(spend, "_spend", "_running", "_all")
     pct = N.percent(F.col("_running"), F.col("_all"), 2)
     out = ranked.select(
         "customer_unique_id",
@@ -168,9 +167,9 @@ def revenue_concentration(t: ShopTables, limit: int | None = 50, local_limit: in
     return out if limit is None else out.limit(limit)
 
 
-def revenue_concentration_all(t: ShopTables, local_limit: int | None = None) -> DataFrame:
+def revenue_concentration_all(t: ShopTables) -> DataFrame:
     """Running revenue share and band for every paying person."""
-    return revenue_concentration(t, limit=None, local_limit=local_limit)
+    return revenue_concentration(t, limit=None)
 
 
 _CONCENTRATION_BODY = f"""

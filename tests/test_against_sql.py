@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from buyerscope.plans import categories, customers, profile, quality, retention, rfm, spend, value
-from conftest import assert_same, duck_for_folder
+from shop_cases import assert_same, duck_for_folder
 
 CASES = {
     "dataset_overview": (profile.dataset_overview, profile.DATASET_OVERVIEW_SQL),

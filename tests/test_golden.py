@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from buyerscope.functions.labels import rfm_segment
 from buyerscope.functions.text import fold_name
 from buyerscope.plans import customers, profile, quality, retention, rfm, spend, value
-from conftest import make_tables, rows_of
+from shop_cases import make_tables, rows_of
 
 D = Decimal
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from buyerscope.plans import incremental, rfm
-from conftest import rows_of
+from shop_cases import rows_of
 
 
 def test_batches_add_up_to_full_metrics(spark, small_tables, tmp_path):

@@ -10,7 +10,7 @@ from buyerscope.plans import customers, report, rfm
 from buyerscope.session import shared_dir, use_checkpoint_dir
 from buyerscope.sources.schemas import SCHEMAS
 from buyerscope.sources.tables import create_tables, load_typed_table, table_path
-from conftest import rows_of
+from shop_cases import rows_of
 
 
 def test_loaders_round_trip(spark, data_dir, tmp_path):

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from buyerscope.operators import ordered as O
 from buyerscope.plans import rfm, value
-from conftest import rows_of
+from shop_cases import rows_of
 
 
 @pytest.fixture(scope="module")
@@ -27,8 +28,8 @@ def tied(spark):
     ],
 )
 def test_tiles_match_native(tied, keys):
-    native = O.quantile_tiles(tied, keys, "t", 5, row_bound=1, local_limit=10)
-    spread = O.quantile_tiles(tied, keys, "t", 5, rows_per_bucket=37)
+    native = tied.withColumn("t", F.ntile(5).over(Window.orderBy(*[k.order() for k in keys])))
+    spread = O.quantile_tiles(tied.repartition(7), keys, "t", 5)
     assert rows_of(native) == rows_of(spread)
     sizes = sorted(r["count"] for r in spread.groupBy("t").count().collect())
     assert sizes[-1] - sizes[0] <= 1
@@ -36,29 +37,18 @@ def test_tiles_match_native(tied, keys):
 
 def test_tiles_on_fewer_rows_than_tiles(spark):
     df = spark.createDataFrame([(1,), (2,), (3,)], "v int")
-    got = O.quantile_tiles(df, [O.asc("v")], "t", 5, rows_per_bucket=1)
+    got = O.quantile_tiles(df, [O.asc("v")], "t", 5)
     assert sorted(tuple(r) for r in got.collect()) == [(1, 1), (2, 2), (3, 3)]
 
 
 def test_running_share_matches_native(tied):
     values = tied.select("k", F.coalesce("v", F.lit(0)).cast("decimal(20,2)").alias("v"))
-    native = O.descending_running_share(values, "v", "run", "all", row_bound=1, local_limit=10)
-    spread = O.descending_running_share(values, "v", "run", "all", rows_per_bucket=2)
+    so_far = Window.orderBy(F.desc("v")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    native = values.withColumn("run", F.sum("v").over(so_far)).withColumn("all", F.sum("v").over(Window.partitionBy()))
+    spread = O.descending_running_share(values, "v", "run", "all")
     assert rows_of(native) == rows_of(spread)
 
 
-def test_rfm_and_concentration_are_the_same_spread_out(small_tables):
-    native = rfm.rfm_segments(small_tables)
-    spread = rfm.rfm_segments(small_tables, local_limit=0)
-    assert rows_of(native) == rows_of(spread)
-    assert rows_of(value.revenue_concentration_all(small_tables)) == rows_of(
-        value.revenue_concentration_all(small_tables, local_limit=0)
-    )
-    assert rows_of(rfm.segment_review_scores(small_tables)) == rows_of(
-        rfm.segment_review_scores(small_tables, local_limit=0)
-    )
-
-
 def test_summary_counts_add_up(small_tables):
     segments = rfm.rfm_segments(small_tables)
     summary = rfm.rfm_segment_summary(small_tables)

@@ -6,10 +6,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from buyerscope import jobs
 from buyerscope.plans import profile, retention, rfm, value
+from buyerscope.sources.schemas import SCHEMAS
 from buyerscope.sources.tables import read_table, table_path
 from buyerscope.streaming import running
-from conftest import rows_of
+from shop_cases import rows_of
 
 
 def _land(df, folder: str, parts: int, part: int) -> None:
@@ -77,3 +79,14 @@ def test_rfm_metrics_stream(spark, small_tables, landing):
     result = running.run_rfm_metrics(payments, small_tables, f"{work}/state", f"{work}/result", f"{work}/ck")
     assert len(result.log()) == 3
     assert rows_of(result.read()) == rows_of(rfm.rfm_metrics(small_tables))
+
+
+@pytest.mark.parametrize("job", [jobs.stream_order_status_counts, jobs.stream_payment_method_usage, jobs.stream_delivery_delay_reviews, jobs.stream_monthly_new_customers, jobs.stream_rfm_metrics])
+def test_table_may_be_a_folder_and_a_stream_resumes(spark, data_dir, tmp_path, job):
+    source, folder = f"{data_dir}/sf0.001", str(tmp_path / "folders")
+    for name in SCHEMAS:
+        read_table(spark, table_path(source, name), name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    work = str(tmp_path / "work")
+    expected = rows_of(job(spark, source))
+    assert expected and rows_of(job(spark, folder, work)) == expected
+    assert rows_of(job(spark, folder, work)) == expected
