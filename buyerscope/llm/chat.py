@@ -26,18 +26,19 @@ Template = Callable[[list[Turn]], str]
 #: A private-use character that no template writes by itself.
 PROBE = "\ue000"
 
-_ESCAPES = str.maketrans({"\\": "\\\\", "<": "\\l", "[": "\\b"})
-_UNESCAPES = {"\\\\": "\\", "\\l": "<", "\\b": "["}
+_NAMES = {"\\": "\\", "<": "l", ">": "g", "[": "b", "]": "e"}
+_ESCAPES = str.maketrans({sign: f"\\{name}" for sign, name in _NAMES.items()})
+_SIGNS = {name: sign for sign, name in _NAMES.items()}
 
 
 @lru_cache(maxsize=4096)  # every turn is rendered again with each one after it
 def escape(text: str) -> str:
-    """The text without ``<`` and ``[``, with which every control string begins."""
+    """The text without the brackets that every control string has at its ends."""
     return text.translate(_ESCAPES)
 
 
 def unescape(text: str) -> str:
-    return re.sub(r"\\[\\lb]", lambda m: _UNESCAPES[m[0]], text)
+    return re.sub(r"\\(.)", lambda m: _SIGNS[m[1]], text)
 
 
 def instruction_template(turns: list[Turn]) -> str:
