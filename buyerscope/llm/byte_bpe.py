@@ -27,7 +27,7 @@ from buyerscope.llm.words import text_groups
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Parts of texts whose ids a worker remembers before it starts afresh.
-REMEMBERED_PARTS = 1_000_000
+REMEMBERED_PARTS = 500_000
 
 _NORMAL, _UNKNOWN = 1, 2
 _BPE = 2
@@ -154,7 +154,8 @@ def decode(tokens: DataFrame, codec: ByteBpe) -> DataFrame:
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            decoded = [codec.decode(ids or ()) for ids in batch.column("token_ids").to_pylist()]
+            # Row by row, as a batch of token ids as Python integers would take much memory.
+            decoded = [codec.decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in batch.column("token_ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], [*batch.schema.names, "decoded"])
 
     rows = tokens.drop("decoded")
