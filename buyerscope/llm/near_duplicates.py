@@ -41,7 +41,7 @@ SHINGLE = 5
 #: in both classes, so that any two linked documents have a class in common.
 SIZE_CLASSES = ((0, 1.0), (128, 0.6), (512, 0.42), (2048, 0.335), (8192, 0.295))
 #: Rounds in which every document is compared with one neighbour.
-NEIGHBOUR_ROUNDS = 3
+NEIGHBOUR_ROUNDS = 2
 #: Tables of at most so many rows are sent to all tasks; larger ones are shuffled.
 BROADCAST_ROWS = 1_000_000
 
