@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from buyerscope.functions import numeric as N
 from buyerscope.functions import sqltext as S
 from buyerscope.operators.facts import customer_orders
+from buyerscope.operators.ranking import first_rows
 from buyerscope.sources.tables import ShopTables
 
 BIG_STATES = ("SP", "RJ", "MG", "RS", "PR")
@@ -50,9 +51,8 @@ def top_categories(t: ShopTables, limit: int | None = 10) -> DataFrame:
             N.money(F.col("_total")).alias("total_revenue"),
             N.mean(F.col("_total"), F.col("_rows"), 2).alias("avg_item_price"),
         )
-        .orderBy(F.col("total_revenue").desc(), _category_first())
     )
-    return out if limit is None else out.limit(limit)
+    return first_rows(out, limit, F.col("total_revenue").desc(), _category_first())
 
 
 def category_revenue_all(t: ShopTables) -> DataFrame:
@@ -117,9 +117,8 @@ def category_reviews(t: ShopTables, more_than: int = 100, limit: int | None = 10
         .groupBy("product_category_name")
         .agg(N.exact_mean_of(score, 2).alias("avg_review"), F.count(F.lit(1)).alias("review_count"))
         .filter(F.col("review_count") > more_than)
-        .orderBy(F.col("avg_review").desc(), _category_first())
     )
-    return out if limit is None else out.limit(limit)
+    return first_rows(out, limit, F.col("avg_review").desc(), _category_first())
 
 
 def category_reviews_all(t: ShopTables) -> DataFrame:

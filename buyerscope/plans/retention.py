@@ -11,6 +11,7 @@ from buyerscope.functions.labels import buyer_type
 from buyerscope.operators.events import first_events
 from buyerscope.operators.facts import customer_orders, days_between, order_history
 from buyerscope.operators.shares import with_share_of_total
+from buyerscope.operators.ranking import first_rows
 from buyerscope.sources.tables import ShopTables
 
 
@@ -68,8 +69,8 @@ def purchase_intervals(t: ShopTables, limit: int | None = 20) -> DataFrame:
         "last_purchase",
         days_active.alias("days_active"),
         N.ratio(days_active, F.col("order_count") - 1, 1).alias("avg_days_between_orders"),
-    ).orderBy(F.col("avg_days_between_orders").asc_nulls_first(), F.col("customer_unique_id").asc_nulls_first())
-    return out if limit is None else out.limit(limit)
+    )
+    return first_rows(out, limit, F.col("avg_days_between_orders").asc_nulls_first(), F.col("customer_unique_id").asc_nulls_first())
 
 
 def purchase_intervals_all(t: ShopTables) -> DataFrame:

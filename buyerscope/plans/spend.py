@@ -16,6 +16,7 @@ from buyerscope.functions.labels import spend_segment
 from buyerscope.functions.text import fold_code, fold_name
 from buyerscope.operators.facts import customer_orders, customer_payments, order_history, spend_by
 from buyerscope.operators.shares import with_share_of_total
+from buyerscope.operators.ranking import first_rows
 from buyerscope.sources.tables import ShopTables
 
 
@@ -63,8 +64,7 @@ def top_spenders(t: ShopTables, limit: int | None = 20) -> DataFrame:
         N.money(F.col("_total")).alias("total_spend"),
         N.mean(F.col("_total"), F.col("_rows"), 2).alias("avg_order_value"),
     )
-    out = out.orderBy(F.col("total_spend").desc(), _person_first())
-    return out if limit is None else out.limit(limit)
+    return first_rows(out, limit, F.col("total_spend").desc(), _person_first())
 
 
 def top_spenders_all(t: ShopTables) -> DataFrame:
@@ -130,12 +130,13 @@ def _city_revenue(paid: DataFrame, city: str, state: str) -> DataFrame:
 
 def top_cities(t: ShopTables, limit: int | None = 15) -> DataFrame:
     """City and state pairs, exactly as typed, by payment revenue of delivered orders."""
-    out = _city_revenue(customer_payments(t), "customer_city", "customer_state").orderBy(
+    return first_rows(
+        _city_revenue(customer_payments(t), "customer_city", "customer_state"),
+        limit,
         F.col("total_revenue").desc(),
         F.col("customer_city").asc_nulls_first(),
         F.col("customer_state").asc_nulls_first(),
     )
-    return out if limit is None else out.limit(limit)
 
 
 def city_revenue_all(t: ShopTables) -> DataFrame:

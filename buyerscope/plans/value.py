@@ -10,6 +10,7 @@ from buyerscope.functions import sqltext as S
 from buyerscope.functions.labels import delivery_status, loyalty_tier, revenue_band
 from buyerscope.operators.facts import customer_payments, days_between, orders_with_status
 from buyerscope.operators.ordered import descending_running_share
+from buyerscope.operators.ranking import first_rows
 from buyerscope.sources.tables import ShopTables
 
 
@@ -163,8 +164,8 @@ def revenue_concentration(t: ShopTables, limit: int | None = 50) -> DataFrame:
         F.col("_spend").cast("double").alias("total_spend"),
         pct.alias("cumulative_pct"),
         revenue_band(pct).alias("revenue_band"),
-    ).orderBy(F.col("total_spend").desc(), F.col("customer_unique_id").asc_nulls_first())
-    return out if limit is None else out.limit(limit)
+    )
+    return first_rows(out, limit, F.col("total_spend").desc(), F.col("customer_unique_id").asc_nulls_first())
 
 
 def revenue_concentration_all(t: ShopTables) -> DataFrame:

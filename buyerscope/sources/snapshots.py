@@ -18,6 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 _LOG_SCHEMA = T.StructType(
     [
@@ -37,6 +38,8 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self._log_cache: list[tuple[int, str]] | None = None
+        #: The running stream that keeps the table current, if there is one.
+        self.query: StreamingQuery | None = None
 
     def _version_path(self, version: int) -> str:
         return f"{self.path}/v{version:010d}"
@@ -50,7 +53,9 @@ class VersionedTable:
         if self._log_cache is None or refresh:
             try:
                 rows = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/_commits").select("version", "batch").collect()
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":  # anything else must not look like an empty log
+                    raise
                 rows = []
             self._log_cache = sorted((r["version"], r["batch"]) for r in rows)
         return list(self._log_cache)

@@ -24,6 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from buyerscope.functions import numeric as N
 from buyerscope.functions.labels import delivery_status
@@ -51,7 +52,8 @@ def read_table_stream(
     return reader.parquet(folder)
 
 
-def _run(stream_writer, checkpoint: str, once: bool) -> None:
+def _run(stream_writer, checkpoint: str, once: bool) -> StreamingQuery:
+    """Start the stream; with ``once``, wait until it has read all that is there."""
     writer = stream_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
     query = writer.start()
@@ -59,6 +61,7 @@ def _run(stream_writer, checkpoint: str, once: bool) -> None:
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
+    return query
 
 
 def _complete_mode_job(
@@ -67,7 +70,7 @@ def _complete_mode_job(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         result.commit(finish(batch), str(batch_id))
 
-    _run(aggregated.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint, once)
+    result.query = _run(aggregated.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint, once)
 
 
 # ---------------------------------------------------------------- order status
@@ -227,7 +230,7 @@ def run_monthly_new_customers(
         if key not in result.merged_batches():
             result.commit(months_of_first_times(state.read_or_empty(), customers), key)
 
-    _run(orders.writeStream.foreachBatch(write_batch), checkpoint, once)
+    result.query = _run(orders.writeStream.foreachBatch(write_batch), checkpoint, once)
     return result
 
 
@@ -314,5 +317,5 @@ def run_rfm_metrics(
         if key not in result.merged_batches():
             result.commit(people_metrics(state.read_or_empty(), as_of), key)
 
-    _run(payments.writeStream.foreachBatch(write_batch), checkpoint, once)
+    result.query = _run(payments.writeStream.foreachBatch(write_batch), checkpoint, once)
     return result
