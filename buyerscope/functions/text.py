@@ -6,7 +6,7 @@ City names arrive as typed: 'sao paulo', 'São Paulo', 'SAO PAULO ' and so on.
 white space to one blank, all with built-in JVM functions.
 
 Accent removal uses ``translate`` with a character map derived once, by rule,
-from the Unicode decompositions in Python's ``unicodedata``: every letter whose
+from all Unicode decompositions in Python's ``unicodedata``: every letter whose
 canonical decomposition is one base character followed only by combining marks
 maps to that base character. Combining marks that arrive already decomposed are
 removed by a regular expression.
@@ -15,26 +15,24 @@ removed by a regular expression.
 from __future__ import annotations
 
 import functools
+import sys
 import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Blocks holding precomposed letters with accents: Latin-1 Supplement, Latin
-# Extended-A/B, Greek and Coptic, Cyrillic and Latin Extended Additional.
-_PRECOMPOSED_BLOCKS = ((0x00C0, 0x024F), (0x0370, 0x04FF), (0x1E00, 0x1EFF))
+# Every blank that Unicode knows, also no-break and ideographic ones.
+_BLANKS = r"\p{IsWhite_Space}+"
 
 
 @functools.cache
 def accent_map() -> tuple[str, str]:
     """(accented letters, their base letters) for ``translate``."""
     src, dst = [], []
-    for lo, hi in _PRECOMPOSED_BLOCKS:
-        for code in range(lo, hi + 1):
-            ch = chr(code)
-            decomposed = unicodedata.normalize("NFD", ch)
-            base = "".join(c for c in decomposed if not unicodedata.combining(c))
-            if decomposed != ch and len(base) == 1 and base != ch:
+    for ch in map(chr, range(0x80, sys.maxunicode + 1)):
+        if unicodedata.decomposition(ch):
+            base, *marks = unicodedata.normalize("NFD", ch)
+            if marks and all(map(unicodedata.combining, marks)):
                 src.append(ch)
                 dst.append(base)
     return "".join(src), "".join(dst)
@@ -47,11 +45,11 @@ def strip_accents(value: Column) -> Column:
 
 def fold_name(value: Column) -> Column:
     """Comparison key of a typed name; NULL stays NULL."""
-    trimmed = F.regexp_replace(value, r"^[\s\u00A0]+|[\s\u00A0]+$", "")
+    trimmed = F.regexp_replace(value, f"^{_BLANKS}|{_BLANKS}$", "")
     folded = strip_accents(F.lower(trimmed))
-    return F.regexp_replace(folded, r"[\s\u00A0]+", " ")
+    return F.regexp_replace(folded, _BLANKS, " ")
 
 
 def fold_code(value: Column) -> Column:
     """Trimmed, upper-cased code such as a state; NULL stays NULL."""
-    return F.upper(F.regexp_replace(value, r"^[\s\u00A0]+|[\s\u00A0]+$", ""))
+    return F.upper(F.regexp_replace(value, f"^{_BLANKS}|{_BLANKS}$", ""))

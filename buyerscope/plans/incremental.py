@@ -5,10 +5,11 @@ orders and their accounts, aggregates it per person and upserts the stored
 table: new people are inserted; for people already stored the latest purchase
 is the later of the two, and frequency and monetary add up.
 
-Adding frequencies is exact when every payment row of an order arrives in the
-same batch (batches cut by the order's purchase time, as an order's payments
-share it). The store's commit log records merged batches, so re-running a
-merged batch changes nothing and a crashed run can simply be repeated.
+An order's payments may arrive in several batches. Beside the metrics, each run
+therefore writes the orders it counted for the first time, and an order found
+there adds to a person's spend but not to their frequency. The store's commit
+log records merged batches, so re-running a merged batch changes nothing and a
+crashed run can simply be repeated.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 
 from buyerscope.operators import facts
 from buyerscope.plans.rfm import AS_OF
+from buyerscope.session import ensure_checkpointing
 from buyerscope.sources.snapshots import VersionedTable
 from buyerscope.sources.tables import ShopTables
 
@@ -32,6 +34,14 @@ STORE_SCHEMA = T.StructType(
     ]
 )
 
+COUNTED_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_unique_id", T.StringType(), True),
+        T.StructField("order_id", T.StringType(), True),
+        T.StructField("version", T.LongType(), True),
+    ]
+)
+
 
 def rfm_store(spark, path: str) -> VersionedTable:
     return VersionedTable(spark, path, STORE_SCHEMA)
@@ -59,19 +69,47 @@ def merge_rfm(stored: DataFrame, delta: DataFrame, as_of: str = AS_OF) -> DataFr
     )
 
 
-def batch_delta(t: ShopTables, new_payments: DataFrame) -> DataFrame:
-    """Per-person last purchase, distinct orders and payment total of newly arrived payment rows."""
+def batch_orders(t: ShopTables, new_payments: DataFrame) -> DataFrame:
+    """Purchase time and payment total of newly arrived payment rows, per person and order."""
     paid = facts.customer_payments(t.replace(order_payments=new_payments))
-    return paid.groupBy("customer_unique_id").agg(
-        F.max("order_purchase_timestamp").alias("last_purchase"),
-        F.count_distinct("order_id").alias("frequency"),
-        F.sum("payment_value").alias("monetary"),
+    return paid.groupBy("customer_unique_id", "order_id").agg(
+        F.max("order_purchase_timestamp").alias("last_purchase"), F.sum("payment_value").alias("spend")
     )
 
 
+def mark_counted(orders: DataFrame, counted: DataFrame) -> DataFrame:
+    """Add ``is_new``: whether the person's order is missing from ``counted``.
+
+    Only counted orders that the batch names again go through the second join,
+    so its size follows the batch and not the history.
+    """
+    again = counted.join(orders.select("order_id").distinct(), "order_id", "left_semi").select(
+        F.col("customer_unique_id").alias("_person"), F.col("order_id").alias("_order")
+    )
+    same = (F.col("order_id") == F.col("_order")) & F.col("customer_unique_id").eqNullSafe(F.col("_person"))
+    return orders.join(again.distinct(), same, "left").withColumn("is_new", F.col("_order").isNull()).drop("_person", "_order")
+
+
 def refresh_rfm(t: ShopTables, store: VersionedTable, batch: str, new_payments: DataFrame, as_of: str = AS_OF) -> bool:
     """Merge one batch of new payment rows into the store; False if it was merged before."""
     if batch in store.merged_batches():
         return False
-    merged = merge_rfm(store.read_or_empty(), batch_delta(t, new_payments), as_of)
-    return store.commit(merged, batch)
+    version = (store.latest_version() or 0) + 1
+    counted_path = f"{store.path}/_counted_orders"
+    orders = batch_orders(t, new_payments)
+    if version > 1:
+        # What a crashed run left under this version was never committed.
+        counted = store.spark.read.schema(COUNTED_SCHEMA).parquet(counted_path).filter(F.col("version") < version)
+        orders = mark_counted(orders, counted)
+    else:
+        orders = orders.withColumn("is_new", F.lit(True))
+    ensure_checkpointing(store.spark)
+    orders = orders.checkpoint(eager=True)
+    first_seen = orders.filter("is_new").select("customer_unique_id", "order_id")
+    first_seen.write.mode("overwrite").parquet(f"{counted_path}/version={version}")
+    delta = orders.groupBy("customer_unique_id").agg(
+        F.max("last_purchase").alias("last_purchase"),
+        F.count_if("is_new").alias("frequency"),
+        F.sum("spend").alias("monetary"),
+    )
+    return store.commit(merge_rfm(store.read_or_empty(), delta, as_of), batch)

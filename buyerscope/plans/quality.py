@@ -111,22 +111,32 @@ def _key_text(key: tuple[str, ...]) -> Column:
     return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in key])
 
 
+def _same_key(key: tuple[str, ...]) -> Column:
+    """Whether a row has the key that the columns ``_key_...`` hold; NULL equals NULL."""
+    return reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in key])
+
+
+def _renamed(key: tuple[str, ...]) -> list[Column]:
+    return [F.col(c).alias(f"_key_{c}") for c in key]
+
+
 def classify_keys(df: DataFrame, key: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
-    """(distinct row versions with their counts, per-key report with a reason).
+    """Distinct row versions with their counts, and a report per key, of repeated and NULL keys.
 
     Reasons: 'null_key' (a key part is NULL), 'conflicting_rows' (two or more
-    different row versions), 'repeated_rows' (one version, repeated exactly),
-    and NULL for keys that occur once.
+    different row versions) and 'repeated_rows' (one version, repeated exactly).
+    Keys are counted first, so only the rows of such keys are compared in full.
     """
-    columns = df.columns
-    versions = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    suspect = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows")).filter(_any_null(key) | (F.col("_rows") > 1))
+    compared = df.join(suspect.select(*_renamed(key)), _same_key(key), "left_semi")
+    versions = compared.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = versions.groupBy(*key).agg(
         F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("versions")
     )
     reason = (
         F.when(_any_null(key), F.lit("null_key"))
         .when(F.col("versions") > 1, F.lit("conflicting_rows"))
-        .when(F.col("rows") > 1, F.lit("repeated_rows"))
+        .otherwise(F.lit("repeated_rows"))
     )
     return versions, per_key.withColumn("reason", reason)
 
@@ -143,7 +153,7 @@ QUARANTINE_REPORT_SCHEMA = T.StructType(
 
 
 def _report_rows(per_key: DataFrame, name: str, key: tuple[str, ...]) -> DataFrame:
-    return per_key.filter(F.col("reason").isNotNull()).select(
+    return per_key.select(
         F.lit(name).alias("table_name"),
         _key_text(key).alias("key_text"),
         F.col("rows").cast("bigint").alias("rows"),
@@ -164,12 +174,12 @@ def _quarantine_table(t: ShopTables, name: str, key: tuple[str, ...], target: st
     versions = versions.persist(StorageLevel.MEMORY_AND_DISK)
     per_key = per_key.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        renamed = [F.col(c).alias(f"_key_{c}") for c in key]
-        bad = per_key.filter(F.col("reason").isin("null_key", "conflicting_rows")).select(*renamed, "reason")
-        good = per_key.filter(F.col("reason").isNull() | (F.col("reason") == "repeated_rows")).select(*renamed)
-        same_key = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in key])
-        clean = versions.join(good, same_key, "left_semi").select(*df.columns)
-        quarantined = df.join(bad, same_key, "inner").select(*df.columns, F.lit(name).alias("table_name"), "reason")
+        keys = per_key.select(*_renamed(key), "reason")
+        repeated = keys.filter(F.col("reason") == "repeated_rows")
+        bad = keys.filter(F.col("reason") != "repeated_rows")
+        once = df.join(keys, _same_key(key), "left_anti")
+        clean = once.unionByName(versions.join(repeated, _same_key(key), "left_semi").select(*df.columns))
+        quarantined = df.join(bad, _same_key(key), "inner").select(*df.columns, F.lit(name).alias("table_name"), "reason")
         write_table(clean, f"{target}/clean/{name}")
         write_table(quarantined, f"{target}/quarantine/{name}")
         write_table(_report_rows(per_key, name, key).drop("table_name"), f"{target}/report/table_name={name}")

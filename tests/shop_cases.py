@@ -18,6 +18,26 @@ def make_tables(spark, **rows) -> ShopTables:
     return ShopTables(**{name: spark.createDataFrame(rows.get(name, []), SCHEMAS[name]) for name in SCHEMAS})
 
 
+def ts(day: str, hour: int = 12) -> dt.datetime:
+    return dt.datetime.fromisoformat(day).replace(hour=hour)
+
+
+def order(oid, cid, status="delivered", bought=None, delivered=None, estimated=None):
+    return (oid, cid, status, bought, None, None, delivered, estimated)
+
+
+def pay(oid, seq, value, kind="credit_card", inst=1):
+    return (oid, seq, kind, inst, decimal.Decimal(value))
+
+
+def account(cid, person, city="sao paulo", state="SP"):
+    return (cid, person, "01000", city, state)
+
+
+def review(rid, oid, score):
+    return (rid, oid, score, None, None, ts("2018-02-01", 0), ts("2018-02-02"))
+
+
 def duck_for(t: ShopTables):
     """A DuckDB connection with each table of ``t`` registered under its name."""
     con = duckdb.connect()

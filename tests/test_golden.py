@@ -5,7 +5,6 @@ All rows here are made up for the tests.
 
 from __future__ import annotations
 
-import datetime as dt
 import itertools
 from decimal import Decimal
 
@@ -13,32 +12,12 @@ from pyspark.sql import functions as F
 
 from buyerscope.functions.labels import rfm_segment
 from buyerscope.functions.text import fold_name
-from buyerscope.plans import customers, profile, quality, retention, rfm, spend, value
-from shop_cases import make_tables, rows_of
+from buyerscope.plans import categories, customers, profile, quality, retention, rfm, spend, value
+from shop_cases import account, make_tables, order, pay, review, rows_of, ts
 
 D = Decimal
 
 
-def ts(day: str, hour: int = 12) -> dt.datetime:
-    return dt.datetime.fromisoformat(day).replace(hour=hour)
-
-
-def order(oid, cid, status="delivered", bought=None, delivered=None, estimated=None):
-    return (oid, cid, status, bought, None, None, delivered, estimated)
-
-
-def pay(oid, seq, value, kind="credit_card", inst=1):
-    return (oid, seq, kind, inst, D(value))
-
-
-def account(cid, person, city="sao paulo", state="SP"):
-    return (cid, person, "01000", city, state)
-
-
-def review(rid, oid, score):
-    return (rid, oid, score, None, None, ts("2018-02-01", 0), ts("2018-02-02"))
-
-
 def test_delivery_bands_edges(spark):
     t = make_tables(
         spark,
@@ -209,9 +188,9 @@ def test_quarantine_accounts_for_every_row(spark, tmp_path):
 
 
 def test_fold_name(spark):
-    samples = ["sao paulo", "São Paulo", "  SAO   PAULO ", "são\tpaulo", "São Paulo", None]
+    samples = ["sao paulo", "São Paulo", "  SAO   PAULO ", "são\tpaulo", "São Paulo", "\u3000s\u1ea3o\u2003paul\u1ecd\u0085", None]
     df = spark.createDataFrame([(s,) for s in samples], "c string")
-    assert [r[0] for r in df.select(fold_name(F.col("c"))).collect()] == ["sao paulo"] * 5 + [None]
+    assert [r[0] for r in df.select(fold_name(F.col("c"))).collect()] == ["sao paulo"] * 6 + [None]
 
 
 def test_first_orders_keep_ties(spark):
@@ -274,3 +253,74 @@ def test_lifetime_value_spreads_spend_over_active_months(spark):
     assert row["active_months"] == 2
     assert row["avg_monthly_spend"] == 17.51
     assert row["lifetime_days"] == 55
+
+
+def test_churn_risk_multiplies_payments_and_reviews(spark):
+    t = make_tables(
+        spark,
+        customers=[account("c1", "p1"), account("c2", "p2"), account("c3", "p3")],
+        shop_orders=[order("o1", "c1"), order("o2", "c2"), order("o3", "c3")],
+        # p1 paid 300, which two reviews double; p2's mean score is too high; p3 has no review.
+        order_payments=[pay("o1", 1, "200.00"), pay("o1", 2, "100.00"), pay("o2", 1, "900.00"), pay("o3", 1, "900.00")],
+        order_reviews=[review("r1", "o1", 1), review("r2", "o1", 4), review("r3", "o2", 3)],
+    )
+    assert [tuple(r) for r in value.churn_risk(t).collect()] == [("p1", 600.0, 2.5, 1)]
+
+
+def line(oid, number, product, price):
+    return (oid, number, product, "s1", None, D(price), D("1.00"))
+
+
+def product(pid, category):
+    return (pid, category, *[None] * 7)
+
+
+def test_category_scores_and_states_count_lines(spark):
+    t = make_tables(
+        spark,
+        customers=[account("c1", "p1"), account("c2", "p2", state="sp")],
+        shop_orders=[order("o1", "c1"), order("o2", "c2"), order("o3", "c1", status="canceled")],
+        order_items=[line("o1", 1, "x", "10.00"), line("o1", 2, "x", "5.50"), line("o2", 1, "y", "7.00"), line("o3", 1, "x", "9.00")],
+        order_reviews=[review("r1", "o1", 5), review("r2", "o3", 1), review("r3", "o2", 4)],
+        products=[product("x", "toys"), product("y", "books")],
+    )
+    # toys: score 5 on two lines and score 1 on one line, so 11 / 3.
+    assert sorted(tuple(r) for r in categories.category_reviews_all(t).collect()) == [("books", 4.0, 1), ("toys", 3.67, 3)]
+    # A lower-case state is another state, and canceled orders don't count.
+    assert [tuple(r) for r in categories.category_by_state(t).collect()] == [("SP", "toys", 2, 15.5)]
+
+
+def test_tiers_are_per_account_and_intervals_per_person(spark):
+    t = make_tables(
+        spark,
+        customers=[account("c1", "p1"), account("c2", "p1"), account("c3", "p2")],
+        shop_orders=[
+            order("o1", "c1", bought=ts("2018-01-01", 23)),
+            order("o2", "c2", bought=ts("2018-01-06", 1)),
+            order("o3", "c1", bought=ts("2018-01-10")),
+            order("o4", "c3", bought=ts("2018-01-10")),
+        ],
+        order_payments=[pay("o1", 1, "100.00"), pay("o3", 1, "400.00"), pay("o2", 1, "199.99"), pay("o4", 1, "1000.00")],
+    )
+    tiers = [(r["customer_unique_id"], r["total_orders"], r["loyalty_tier"]) for r in value.loyalty_tiers(t).collect()]
+    assert tiers == [("p2", 1, "Platinum"), ("p1", 2, "Gold"), ("p1", 1, "Bronze")]
+    (gap,) = retention.purchase_intervals(t).collect()
+    assert (gap["total_orders"], gap["days_active"], gap["avg_days_between_orders"]) == (3, 9, 4.5)
+
+
+def test_segment_migration_scores_only_orders_up_to_each_date(spark):
+    t = make_tables(
+        spark,
+        customers=[account("c1", "p1"), account("c2", "p2")],
+        shop_orders=[order("o1", "c1", bought=ts("2018-01-01")), order("o2", "c2", bought=ts("2018-06-01"))],
+        order_payments=[pay("o1", 1, "10.00"), pay("o2", 1, "20.00")],
+    )
+    moves = {(r["from_segment"], r["to_segment"]): r["num_customers"] for r in rfm.rfm_segment_migration(t).collect()}
+    # Alone, p1 gets tile 1 of each score. Later p1 is still the lowest, and p2 gets tile 2.
+    assert moves == {("Lost / Hibernating", "Lost / Hibernating"): 1, (None, "Lost / Hibernating"): 1}
+
+
+def test_referential_gaps_tell_missing_from_unknown_parents(spark):
+    t = make_tables(spark, customers=[account("c1", "p1")], shop_orders=[order("o1", "c1"), order("o2", None), order("o3", "gone")])
+    gaps = {r["link"]: (r["child_rows"], r["null_refs"], r["orphan_rows"]) for r in quality.referential_gaps(t).collect()}
+    assert gaps["shop_orders.customer_id"] == (3, 1, 1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from buyerscope.plans import incremental, rfm
-from shop_cases import rows_of
+from shop_cases import account, make_tables, order, pay, rows_of, ts
 
 
 def test_batches_add_up_to_full_metrics(spark, small_tables, tmp_path):
@@ -26,3 +26,21 @@ def test_batches_add_up_to_full_metrics(spark, small_tables, tmp_path):
     assert not incremental.refresh_rfm(small_tables, reopened, "b2", second)
     assert rows_of(reopened.read()) == expected
     assert [batch for _, batch in reopened.log()] == ["b1", "b2"]
+
+
+def test_order_paid_in_two_batches_counts_once(spark, tmp_path):
+    # One order paid by card first and by voucher later, and a second order of the same person.
+    t = make_tables(
+        spark,
+        customers=[account("c1", "p1"), account("c2", "p1")],
+        shop_orders=[order("o1", "c1", bought=ts("2018-10-01")), order("o2", "c2", bought=ts("2018-10-07"))],
+        order_payments=[pay("o1", 1, "10.00"), pay("o1", 2, "5.00", "voucher"), pay("o2", 1, "1.00")],
+    )
+    store = incremental.rfm_store(spark, str(tmp_path / "store"))
+    card = t.order_payments.filter("order_id = 'o1' and payment_sequential = 1")
+    rest = t.order_payments.filter("order_id = 'o2' or payment_sequential = 2")
+    incremental.refresh_rfm(t, store, "b1", card)
+    incremental.refresh_rfm(t, store, "b2", rest)
+    (person,) = store.read().collect()
+    assert (person["frequency"], float(person["monetary"]), person["recency_days"]) == (2, 16.0, 10)
+    assert rows_of(store.read()) == rows_of(rfm.rfm_metrics(t))
