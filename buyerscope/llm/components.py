@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Writes a table to shared storage and reads it back, which cuts its lineage.
-Store = Callable[[DataFrame], DataFrame]
+from buyerscope.llm.scratch import Scratch
 
 
-def connected_components(links: DataFrame, store: Store) -> DataFrame:
+def connected_components(links: DataFrame, store: Scratch) -> DataFrame:
     """The smallest node that each linked node reaches: columns node and component.
 
     ``links`` has integer columns a and b. Each round every node takes the smallest
@@ -27,5 +24,7 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
         further = lower.select(F.col("node").alias("component"), F.col("component").alias("further"))
         jumped = store(lower.join(further, "component").select("node", F.col("further").alias("component"), "before"))
         labels = jumped.select("node", "component")
+        store.drop(lower)
         if jumped.where("component <> before").isEmpty():
+            store.drop(ways)
             return labels

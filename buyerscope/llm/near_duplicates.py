@@ -23,7 +23,6 @@ set holds for its part with small hashes too, as long as that has more than n /
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,9 +30,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from buyerscope.llm.components import Store, connected_components
+from buyerscope.llm.components import connected_components
+from buyerscope.llm.scratch import Scratch
 from buyerscope.llm.words import LOWER_CASE, NON_BLANK, mix, split_words, text_groups
-from buyerscope.session import run_dir
 
 SHINGLE = 5
 #: Sizes above which a smaller share of the hashes is enough. Each share leaves over
@@ -123,32 +122,38 @@ def _few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else rows
 
 
-def _alive(rows: DataFrame, about: DataFrame, store: Store) -> DataFrame:
+def _alive(rows: DataFrame, about: DataFrame, store: Scratch) -> DataFrame:
     """Documents that may have a link, with the number of their rarest shared shingles that are needed."""
     each = rows.groupBy("doc_id", "size_class").agg(F.count("*").alias("shared"))
     needed = F.floor(F.col("size") / 4) - F.col("emitted") + F.col("shared") + 1
     return store(each.join(about, ["doc_id", "size_class"]).withColumn("needed", needed).where("needed > 0").select("doc_id", "size_class", "size", "needed"))
 
 
-def _prefixes(rows: DataFrame, about: DataFrame, store: Store) -> DataFrame:
+def _prefixes(rows: DataFrame, about: DataFrame, store: Scratch) -> DataFrame:
     """The rarest shared shingles of every document that may have a link.
 
     Shingles that only settled documents share are single again, which settles
     further documents.
     """
+    entries = rows
     for _ in range(2):
         alive = _alive(rows, about, store)
         dealt = rows.select("shingle", "doc_id", "size_class").join(_few(alive.select("doc_id", "size_class")), ["doc_id", "size_class"]).repartition("shingle")
         counts = dealt.groupBy("shingle").agg(F.count("*").alias("docs")).where("docs > 1")
-        rows = store(dealt.join(counts, "shingle"))
+        fewer = store(dealt.join(counts, "shingle"))
+        if rows is not entries:
+            store.drop(rows)
+        rows = fewer
     alive = _alive(rows, about, store)
     rarest = F.row_number().over(Window.partitionBy("doc_id", "size_class").orderBy("docs", "shingle"))
-    rows = rows.join(_few(alive), ["doc_id", "size_class"]).withColumn("rank", rarest).where("rank <= needed")
+    ranked = rows.join(_few(alive), ["doc_id", "size_class"]).withColumn("rank", rarest).where("rank <= needed")
     short = F.col("rank") <= F.col("needed") - F.floor(F.col("size") / 4) + F.floor(F.col("size") / 7)
-    return store(rows.select("shingle", "doc_id", "size_class", "size", short.alias("short"), (F.col("needed") / F.col("size")).alias("central")))
+    prefixes = store(ranked.select("shingle", "doc_id", "size_class", "size", short.alias("short"), (F.col("needed") / F.col("size")).alias("central")))
+    store.drop(rows)
+    return prefixes
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, store: Scratch) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough."""
     pairs = store(pairs.select("a", "b").distinct())
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")).join(_few(pairs), "a")
@@ -198,14 +203,7 @@ def find_groups(docs: DataFrame) -> DataFrame:
     shingles and only themselves. Rows without an id are left out. Rows with the same
     id count as one document, with the largest of their sizes.
     """
-    spark = docs.sparkSession
-    folder = run_dir(spark, "near-duplicates")
-
-    def store(rows: DataFrame) -> DataFrame:
-        path = f"{folder}/{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
-
+    store = Scratch(docs.sparkSession, "near-duplicates")
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,6 +236,7 @@ def find_groups(docs: DataFrame) -> DataFrame:
     for turn in range(NEIGHBOUR_ROUNDS + 1):
         rows = store(_labelled(prefixes, labels))
         found = _verified(_neighbours(rows, turn) if turn < NEIGHBOUR_ROUNDS else _every_pair(rows), full, store)
+        store.drop(rows)
         if not found.isEmpty():
             links = links.union(found)
             labels = connected_components(links, store)
