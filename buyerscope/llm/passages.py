@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from buyerscope.llm.scratch import Scratch
 from buyerscope.llm.words import NON_BLANK, mix, split_words, text_groups
 
 #: The shortest repeat, in words.
@@ -74,7 +75,7 @@ def _stretches(group: pa.RecordBatch, window: int) -> pa.RecordBatch | None:
     begins = at[starts] - words.first[row[starts]]
     spread = mix(doc[starts].astype(np.uint64) * _ODD + begins.astype(np.uint64))
     hashed = np.where(settled[starts], 0, size)
-    flat = (whole[~settled] & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)
+    flat = whole[~settled].view(np.int64)
     return pa.RecordBatch.from_pydict(
         {
             "anchor": np.where(settled[starts], spread, anchor[starts]).view(np.int64),
@@ -99,7 +100,7 @@ def _factors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         lists = batch.column("windows")
         counts = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
         row = np.repeat(np.arange(len(counts)), counts)
-        key = mix(anchor[row].view(np.uint64) + lists.flatten().to_numpy().view(np.uint32).astype(np.uint64) * _ODD)
+        key = lists.flatten().to_numpy().view(np.uint64)
         if last != anchor[0]:
             seen, seen_doc = seen[:0], seen_doc[:0]
         every, owner = np.append(seen, key), np.append(seen_doc, doc[row])
@@ -137,7 +138,7 @@ def find_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     yield found
 
     rows = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    blocks = rows.mapInArrow(stretches, "anchor long, doc_id long, first long, size int, windows array<int>")
+    blocks = rows.mapInArrow(stretches, "anchor long, doc_id long, first long, size int, windows array<long>")
     ordered = blocks.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
     spans = ordered.mapInArrow(lambda batches: _factors(batches, window), "doc_id long, first long, end long")
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
@@ -159,7 +160,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     Null texts have no words. Rows without an id keep all words. Rows that share an
     id should have the same text; each loses the words at the places found in any of
-    them. Input columns with the names of the added ones are replaced.
+    them. Input columns with the names of the added ones are replaced. The spans are
+    found at once and stored, so that their shuffle is gone before texts are joined.
     """
     added = ["n_words", "n_removed", "kept_text"]
     rows = docs.drop(*added, "_spans")
@@ -173,7 +175,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 made = [pa.array([x[i] for x in done], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.string()))]
                 yield pa.RecordBatch.from_arrays([*columns, *made], [*kept, *added])
 
-    spans = find_repeats(docs, window).withColumnRenamed("spans", "_spans")
+    store = Scratch(docs.sparkSession, "repeated-passages")
+    spans = store(find_repeats(docs, window)).withColumnRenamed("spans", "_spans")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
     joined = rows.join(spans, "doc_id", "left").select(*kept, "_spans")
     return joined.mapInArrow(cut, f"{fields}, n_words long, n_removed long, kept_text string")

@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from buyerscope.llm import decontamination, near_duplicates, passages
+from buyerscope.llm.words import NON_BLANK, split_words
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -60,6 +62,14 @@ def test_repeats_of_rows_without_id_and_of_repeated_rows(documents):
     assert passages.remove_repeats(documents([])).collect() == []
 
 
+def test_windows_that_agree_in_half_their_hash_are_no_repeats(documents):
+    middle = "w390 w177 w116 w157 w296"
+    alike = [f"w116 w263 w162 w138 {middle} w281 w255 w360 w212", f"w71 w115 w198 w203 {middle} w344 w119 w192 w332"]
+    _, hashes = split_words(pa.array(alike), NON_BLANK).runs(passages.WINDOW)
+    assert len({int(h) & 0xFFFFFFFF for h in hashes}) == 1
+    assert [r["n_removed"] for r in passages.remove_repeats(documents(alike)).collect()] == [0, 0]
+
+
 def test_groups_match_brute_force(documents, texts):
     sets = []
     for t in texts:
