@@ -1,10 +1,11 @@
 """Licence notices in texts, found by their rarest words.
 
-The rarity of each licence word is counted over the texts to be scanned. Of the
-licence words in a text only the rarest are looked up. Each lookup says where a
-notice would have to begin; if enough different words agree on a beginning, the
-notice's key phrases are verified there. Short phrases that must stand word for
-word are found in the same way, by their rarest word alone.
+The rarity of each licence word is counted over the texts to be scanned. Every notice
+has a phrase that it can't do without, and is looked up by the rarest word of it,
+wherever that stands; so notices in one text don't compete. Each licence word near the
+phrase then says where the notice would have to begin; if enough different words agree
+on a beginning, all its key phrases are verified there. Short phrases that must stand
+word for word are found by their rarest word alone.
 """
 
 from __future__ import annotations
@@ -40,9 +41,7 @@ NOTICES = (
     ("cc-by-nc", "licensed under cc by nc 4 0", ("cc by nc",)),
 )
 
-#: So many of a text's rarest licence words are looked up,
-RAREST_WORDS = 12
-#: and so many of them must agree on where a notice begins.
+#: So many different words must agree on where a notice begins.
 LEAST_AGREEING = 4
 
 
@@ -78,38 +77,44 @@ class LicenceIndex:
             good &= known[np.clip(starts + j, 0, len(known) - 1)] == word
         return good
 
+    def starts_of(self, words: Words, known: np.ndarray, phrase: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Text and first word of every place of ``phrase``, looked up by its rarest word."""
+        rarest = int(np.argmax(self.rarity[phrase]))
+        at = np.flatnonzero(known == phrase[rarest])
+        doc = np.searchsorted(words.first, at, side="right") - 1
+        good = self.stands_at(known, at - rarest, phrase, words.first[doc], words.first[doc + 1])
+        return doc[good], at[good] - rarest
+
     def phrase_places(self, words: Words, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every place of every phrase: its text, first word and phrase number."""
-        owner, found = words.owner, []
+        found = []
         for n, phrase in enumerate(self.phrases):
-            rarest = int(np.argmax(self.rarity[phrase.words]))
-            at = np.flatnonzero(known == phrase.words[rarest])
-            doc = owner[at]
-            good = self.stands_at(known, at - rarest, phrase.words, words.first[doc], words.first[doc + 1])
-            found.append((doc[good], at[good] - rarest, np.full(good.sum(), n)))
+            doc, start = self.starts_of(words, known, phrase.words)
+            found.append((doc, start, np.full(len(doc), n)))
         return tuple(np.concatenate(part) for part in zip(*found, strict=True))
 
     def notice_places(self, words: Words, known: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """Notices found: text, notice number and the share of the notice's words that stand at their place."""
-        at = np.flatnonzero(known >= 0)
-        doc, word = words.owner[at], known[at]
-        pairs = np.unique(np.stack([doc, word], axis=1), axis=0) if len(at) else np.empty((0, 2), dtype=np.int64)
-        order = np.lexsort((-self.rarity[pairs[:, 1]], pairs[:, 0]))
-        pairs = pairs[order]
-        rank = np.arange(len(pairs)) - np.searchsorted(pairs[:, 0], pairs[:, 0])
-        size = len(self.rarity)
-        used = np.isin(doc * size + word, (pairs[:, 0] * size + pairs[:, 1])[rank < RAREST_WORDS])
-        at, doc, word = at[used], doc[used], word[used]
-        hit, post = expand(self.first_post[word], self.first_post[word + 1] - self.first_post[word])
-        votes = np.stack([doc[hit], self.post_notice[post], at[hit] - self.post_at[post], word[hit]], axis=1)
-        votes = np.unique(votes, axis=0) if len(votes) else votes.reshape(0, 4)
-        starts, count = np.unique(votes[:, :3], axis=0, return_counts=True) if len(votes) else (votes[:, :3], np.empty(0))
-        for d, n, start in starts[count >= LEAST_AGREEING]:
-            notice, first, end = self.notices[n].words, words.first[d], words.first[d + 1]
-            here = known[max(start, first) : min(start + len(notice), end)]
-            if all(self._contains(here, phrase) for phrase in self.needed[n]):
-                there = notice[max(start, first) - start :][: len(here)]
-                yield int(d), int(n), float((here == there).sum()) / len(notice)
+        for n, notice in enumerate(self.notices):
+            phrase = max(self.needed[n], key=lambda p: self.rarity[p].max())
+            doc, start = self.starts_of(words, known, phrase)
+            if not len(doc):
+                continue
+            size = len(notice.words)
+            low = np.maximum(start + len(phrase) - size, words.first[doc])
+            near, at = expand(low, np.minimum(start + size, words.first[doc + 1]) - low)
+            near, at = near[known[at] >= 0], at[known[at] >= 0]
+            word = known[at]
+            hit, post = expand(self.first_post[word], self.first_post[word + 1] - self.first_post[word])
+            votes = np.stack([doc[near[hit]], at[hit] - self.post_at[post], word[hit]], axis=1)
+            votes = np.unique(votes[self.post_notice[post] == n], axis=0)
+            begins, count = np.unique(votes[:, :2], axis=0, return_counts=True)
+            for d, begin in begins[count >= LEAST_AGREEING]:
+                first, end = max(begin, words.first[d]), min(begin + size, words.first[d + 1])
+                here = known[first:end]
+                if all(self._contains(here, p) for p in self.needed[n]):
+                    there = notice.words[first - begin :][: len(here)]
+                    yield int(d), n, float((here == there).sum()) / size
 
     @staticmethod
     def _contains(here: np.ndarray, phrase: np.ndarray) -> bool:

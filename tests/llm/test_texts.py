@@ -57,6 +57,16 @@ def test_licences(documents):
     assert rows[1]["first_word"] is None and 0.9 < rows[1]["score"] < 1
 
 
+def test_every_notice_of_a_text_is_found(documents):
+    notices = {label: text for label, text, _ in licences.NOTICES}
+    several = ["mit", "gpl", "bsd", "mpl-2", "cc-by-sa"]
+    scattered = " and ".join(w for label, text in notices.items() if label != "bsd" for w in text.split()[::-1])
+    texts = ["\n\n".join(notices[label] for label in several), f"{scattered} {notices['bsd']} {scattered}", *[notices["bsd"]] * 20]
+    rows = {r["doc_id"]: r["labels"] for r in licences.licence_report(documents(texts)).collect()}
+    assert rows[0] == ",".join(sorted(several))
+    assert set(rows.values()) == {rows[0], "bsd"}
+
+
 def test_fingerprints_tell_edits_from_other_texts(spark):
     rng = random.Random(1)
     say = lambda: " ".join("".join(rng.choices("etaoinshrdlu", weights=range(12, 0, -1), k=rng.randint(2, 9))) for _ in range(300))
