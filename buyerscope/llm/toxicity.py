@@ -23,11 +23,10 @@ from pyspark.sql import functions as F
 
 #: At most so many labelled documents are learnt from.
 TRAINING_DOCS = 20_000
-#: A word or stem must stand in so many toxic training documents, and in this share of them;
-LEAST_DOCS, LEAST_SHARE = 5, 0.02
+#: A word or stem must stand in so many different toxic training documents,
+LEAST_DOCS = 5
 #: and so large a share of the training documents that have it must be toxic.
 LEAST_PURITY = 0.85
-LEXICON_WORDS = 2000
 STEM_LENGTHS = range(4, 9)
 #: A stem gives way to a longer one, or to a word, that has this share of its documents.
 SAME_SHARE = 0.9
@@ -115,9 +114,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, most_docs: int = TRAINING_
             yield pa.RecordBatch.from_pydict({"version": pa.array(map(_version, texts), pa.int64()), "terms": pa.array([sorted(_terms(t)) for t in texts], pa.list_(pa.string()))})
 
     said = sample.where("toxic = 1").select("text").mapInArrow(toxic_terms, "version long, terms array<string>")
-    least = max(LEAST_DOCS, LEAST_SHARE * totals.get(1, 0))
-    frequent = said.select("version", F.explode("terms").alias("term")).distinct().groupBy("term").count().where(F.col("count") >= least)
-    toxic = {r["term"]: r["count"] for r in frequent.collect()}  # a share bounds their number
+    frequent = said.select("version", F.explode("terms").alias("term")).distinct().groupBy("term").count().where(F.col("count") >= LEAST_DOCS)
+    toxic = {r["term"]: r["count"] for r in frequent.collect()}  # the sample bounds their number
 
     def clean_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
@@ -137,7 +135,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, most_docs: int = TRAINING_
     best = {t: n for t, n in best.items() if not any(t[:end] in best for end in range(min(STEM_LENGTHS), len(t)))}
     odds = (totals.get(0, 0) + 1) / (totals.get(1, 0) + 1)
     weights = {t: math.log((n + 0.5) / (clean.get(t, 0) + 0.5) * odds) for t, n in best.items()}
-    weights = dict(sorted(((t, w) for t, w in weights.items() if w > 0), key=lambda x: (-x[1], x[0]))[:LEXICON_WORDS])
+    weights = dict(sorted(((t, w) for t, w in weights.items() if w > 0), key=lambda x: (-x[1], x[0])))
     # One match is enough in a text of up to a million characters.
     return Lexicon(weights, cut=0.5 * min(weights.values(), default=1.0) / math.log2(16 + 1_000_000))
 

@@ -102,6 +102,14 @@ def test_lexicon_is_learnt(spark, documents):
     assert toxicity.learn_lexicon(docs, labels.where("false")).weights == {}
 
 
+def test_a_rare_kind_of_abuse_is_learnt(documents):
+    rng = random.Random(4)
+    plain = lambda: " ".join("".join(rng.choices("bcdfghjlnqrstvwxaeiou", k=6)) for _ in range(20))
+    docs = documents([plain() + (" zumpik" if i < 6 else " gorbly" if i < 400 else "") for i in range(700)])
+    labels = docs.select("doc_id", (F.col("doc_id") < 400).cast("int").alias("toxic"))
+    assert set(toxicity.learn_lexicon(docs, labels).weights) == {"gorbly ", "zumpik "}
+
+
 def test_languages_on_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     found = languages.language_report(docs).join(docs.select("doc_id", "lang"), "doc_id").where("held_out and lang is not null").collect()
