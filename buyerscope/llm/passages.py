@@ -1,8 +1,8 @@
 """Removal of passages that an earlier document has already.
 
-Documents are parsed relative to all documents with smaller ids, in the manner of
-Lempel and Ziv: a factor is a stretch of words that stands in the reference too, and
-factors of at least ``WINDOW`` words are repeats.
+Every window of ``WINDOW`` words is looked up by its hash among those of all documents
+with smaller ids. Neighbouring windows that are found are joined into a factor, whose
+parts may stand in different documents.
 
 The reference is cut into blocks by content. Every window of words has an anchor, the
 smallest hash of the short word runs in it, and goes to the block of its anchor. As
