@@ -1,15 +1,15 @@
 """Runnable text jobs: one function per report, taking a session and a source folder.
 
-``source`` holds ``documents.parquet``, ``benchmark.parquet``, ``labels.parquet``
-and ``pages.parquet``, each a file or a folder. Every job reads whole tables and
-returns one row per document or page.
+``source`` holds ``documents.parquet``, ``benchmark.parquet``, ``labels.parquet``,
+``pages.parquet`` and ``embeddings.parquet``, each a file or a folder. Every job reads
+whole tables and returns one row per document, page or vector.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buyerscope.llm import byte_bpe, decontamination, languages, licences, near_duplicates, passages, toxicity, web_archives
+from buyerscope.llm import byte_bpe, decontamination, languages, licences, near_duplicates, passages, repeated_lines, toxicity, vector_codes, web_archives
 from buyerscope.session import run_dir
 
 
@@ -47,3 +47,11 @@ def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
     return languages.language_report(_table(spark, source, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, source: str) -> DataFrame:
+    return vector_codes.code_report(_table(spark, source, "embeddings"))
+
+
+def lines_without_repeats(spark: SparkSession, source: str) -> DataFrame:
+    return repeated_lines.repeated_line_report(_table(spark, source, "documents"))

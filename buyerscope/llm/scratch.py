@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,12 +25,12 @@ class Scratch:
         self.folder = run_dir(spark, name)
         self._paths: dict[int, tuple[DataFrame, str]] = {}
 
-    def __call__(self, rows: DataFrame) -> DataFrame:
+    def __call__(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         path = f"{self.folder}/{uuid.uuid4().hex[:12]}"
         before = self.spark.conf.get(SHUFFLE_CLEANUP, "false")
         self.spark.conf.set(SHUFFLE_CLEANUP, "true")
         try:
-            rows.write.parquet(path)
+            rows.write.parquet(path, partitionBy=list(partition_by) or None)
         finally:
             self.spark.conf.set(SHUFFLE_CLEANUP, before)
         table = self.spark.read.schema(rows.schema).parquet(path)
