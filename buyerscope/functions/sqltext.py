@@ -45,6 +45,10 @@ def int_mean(total: str, count: str, places: int) -> str:
     return half_up_div(total, count, places)
 
 
+# Typed city and state names, folded.
+CITY_KEY = r"regexp_replace(strip_accents(lower(regexp_replace(customer_city, '^\s+|\s+$', '', 'g'))), '\s+', ' ', 'g')"
+STATE_KEY = r"upper(regexp_replace(customer_state, '^\s+|\s+$', '', 'g'))"
+
 # Paid rows: payment rows of delivered orders joined to the customers rows of
 # the order's account (repeated rows multiply).
 PAID_ROWS_CTE = """paid AS (

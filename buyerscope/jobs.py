@@ -12,9 +12,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from buyerscope.plans import categories, customers, profile, quality, report, retention, rfm, spend, value
+from buyerscope.plans import (
+    addresses,
+    campaigns,
+    categories,
+    customers,
+    deliveries,
+    orders,
+    prediction,
+    profile,
+    quality,
+    recommendations,
+    report,
+    retention,
+    reviews,
+    rfm,
+    spend,
+    value,
+)
 from buyerscope.session import run_dir
-from buyerscope.sources.tables import load_tables, load_typed_table, read_table, table_path
+from buyerscope.sources.tables import load_tables, load_typed_table, read_table, table_path, write_table
 from buyerscope.streaming import running
 
 
@@ -200,6 +217,14 @@ def category_reviews_all(spark: SparkSession, source: str) -> DataFrame:
     return categories.category_reviews_all(load_tables(spark, source))
 
 
+def sales_cube(spark: SparkSession, source: str) -> DataFrame:
+    return categories.sales_cube(load_tables(spark, source))
+
+
+def category_affinity(spark: SparkSession, source: str) -> DataFrame:
+    return categories.category_affinity(load_tables(spark, source))
+
+
 # ---------------------------------------------------------------- retention
 
 
@@ -274,6 +299,65 @@ def revenue_concentration_all(spark: SparkSession, source: str) -> DataFrame:
     return value.revenue_concentration_all(load_tables(spark, source))
 
 
+# ---------------------------------------------------------------- orders, sellers and deliveries
+
+
+def _stored(spark: SparkSession, result: DataFrame, path: str) -> DataFrame:
+    write_table(result, path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
+def order_mart(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
+    return _stored(spark, orders.order_mart(load_tables(spark, source)), f"{work or run_dir(spark, 'orders')}/order_mart")
+
+
+def payment_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    return orders.payment_reconciliation(load_tables(spark, source))
+
+
+def seller_scorecard(spark: SparkSession, source: str) -> DataFrame:
+    return orders.seller_scorecard(load_tables(spark, source))
+
+
+def delivery_stages(spark: SparkSession, source: str) -> DataFrame:
+    return deliveries.delivery_stages(load_tables(spark, source))
+
+
+def delivery_promises(spark: SparkSession, source: str) -> DataFrame:
+    return deliveries.delivery_promises(load_tables(spark, source))
+
+
+def review_words(spark: SparkSession, source: str) -> DataFrame:
+    return reviews.review_words(load_tables(spark, source))
+
+
+# ---------------------------------------------------------------- people over time
+
+
+def address_history(spark: SparkSession, source: str) -> DataFrame:
+    return addresses.address_history(load_tables(spark, source))
+
+
+def repeat_purchase_curves(spark: SparkSession, source: str) -> DataFrame:
+    return retention.repeat_purchase_curves(load_tables(spark, source))
+
+
+def revenue_movements(spark: SparkSession, source: str) -> DataFrame:
+    return spend.revenue_movements(load_tables(spark, source))
+
+
+def repeat_purchase_scores(spark: SparkSession, source: str) -> DataFrame:
+    return prediction.repeat_purchase_scores(load_tables(spark, source))
+
+
+def product_recommendations(spark: SparkSession, source: str) -> DataFrame:
+    return recommendations.product_recommendations(load_tables(spark, source))
+
+
+def campaign_groups(spark: SparkSession, source: str, work: str | None = None) -> DataFrame:
+    return _stored(spark, campaigns.campaign_groups(load_tables(spark, source)), f"{work or run_dir(spark, 'campaign')}/groups")
+
+
 # ---------------------------------------------------------------- publishing
 
 

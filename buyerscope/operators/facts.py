@@ -68,6 +68,21 @@ def customer_payments(t: ShopTables, status: str | None = DELIVERED) -> DataFram
     return payments.join(orders, "order_id").join(accounts, "customer_id").select(*PAYMENT_COLUMNS)
 
 
+def distinct_rows(table: DataFrame, *long_texts: str) -> DataFrame:
+    """Rows equal in every column, once. ``long_texts`` are compared, and returned, as digests,
+    which keeps them out of the shuffle."""
+    return table.select(*[F.sha2(c, 256).alias(c) if c in long_texts else c for c in table.columns]).distinct()
+
+
+def distinct_reviews(t: ShopTables) -> DataFrame:
+    return distinct_rows(t.order_reviews, "review_comment_title", "review_comment_message")
+
+
+def account_people(t: ShopTables) -> DataFrame:
+    """Each pair of an account and a non-NULL person listed for it, once."""
+    return t.customers.where("customer_unique_id is not null").select("customer_id", "customer_unique_id").distinct()
+
+
 def order_history(customer_orders_df: DataFrame, key: str = "customer_unique_id") -> DataFrame:
     """Per person: joined order rows and first and last purchase time."""
     ts = F.col("order_purchase_timestamp")

@@ -88,6 +88,38 @@ def _stored(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def number_rows(df: DataFrame, keys: Sequence[SortKey], number_col: str) -> DataFrame:
+    """The stored rows of ``df`` with their position, from 0, in the order ``keys``.
+
+    A neighbour in the order is the row whose number differs by one, so it is found by
+    an equi-join on unique values, however many rows share a key.
+    """
+    ordered = _stored(df.orderBy(*_orders(keys)).withColumn("_id", F.monotonically_increasing_id()))
+    part = F.shiftright("_id", _PARTITION_BITS)
+    sizes = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
+    prior = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each task of the sort.
+    offsets = F.broadcast(sizes.select("_part", F.coalesce(F.sum("_size").over(prior), F.lit(0)).alias("_offset")))
+    within = F.col("_id") - F.shiftleft("_part", _PARTITION_BITS)
+    return ordered.withColumn("_part", part).join(offsets, "_part").withColumn(number_col, F.col("_offset") + within).drop("_id", "_part", "_offset")
+
+
+def group_percentiles(df: DataFrame, keys: Sequence[str], value_col: str, percents: dict[str, int]) -> DataFrame:
+    """Per group its row count ``n`` and exact percentiles of ``value_col``, which has no NULLs.
+
+    ``percents`` maps output columns to whole percents. A percentile is the smallest value
+    that at least so many percent of the group's rows don't exceed. One sort over all tasks
+    finds them for groups of any size.
+    """
+    rows = number_rows(df.select(*keys, value_col), [*map(asc, keys), asc(value_col)], "_row")
+    found = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("_row").alias("_first"))
+    for column, percent in percents.items():
+        # The number of the row that holds it: ceil(n * percent / 100) rows from the group's first.
+        at = F.col("_first") + F.floor((F.col("n") * percent + 99) / 100) - 1
+        found = found.withColumn("_at", at).join(rows.select(F.col("_row").alias("_at"), F.col(value_col).alias(column)), "_at")
+    return found.drop("_at", "_first")
+
+
 def tile_ends(df: DataFrame, keys: Sequence[SortKey], n: int) -> list[tuple]:
     """Sort keys of the last row of each of the first n - 1 equal-count tiles.
 

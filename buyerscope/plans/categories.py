@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from buyerscope.functions import numeric as N
 from buyerscope.functions import sqltext as S
-from buyerscope.operators.facts import customer_orders
+from buyerscope.operators.facts import account_people, customer_orders, orders_with_status
 from buyerscope.operators.ranking import first_rows
 from buyerscope.sources.tables import ShopTables
 
@@ -142,3 +142,95 @@ HAVING count(*) > 100
 ORDER BY avg_review DESC, product_category_name ASC NULLS FIRST
 LIMIT 10
 """
+
+
+def sales_cube(t: ShopTables) -> DataFrame:
+    """Item revenue, orders and people by month, state and category, with subtotals over every subset.
+
+    Delivered order lines only; repeated rows multiply revenue. A total has NULL and a true
+    flag for each column that it leaves out, while a NULL of the data is a group with a false
+    flag. Lines are added up per order and person first, so the eightfold expansion of the
+    cube starts from few rows. Orders and people are counted afresh at each level.
+    """
+    orders = orders_with_status(t).select("order_id", "customer_id", F.date_format("order_purchase_timestamp", "yyyy-MM").alias("month"))
+    people = t.customers.select("customer_id", "customer_unique_id", "customer_state")
+    lines = t.order_items.select("order_id", "product_id", "price").join(t.products.select("product_id", "product_category_name"), "product_id")
+    levels = ["month", "customer_state", "product_category_name"]
+    sales = lines.join(orders, "order_id").join(people, "customer_id").groupBy(*levels, "order_id", "customer_unique_id").agg(F.sum("price").alias("price"))
+    flags = {"month": "all_months", "customer_state": "all_states", "product_category_name": "all_categories"}
+    return sales.cube(*levels).agg(
+        *[(F.grouping(column) == 1).alias(flag) for column, flag in flags.items()],
+        F.count_distinct("order_id").alias("orders"),
+        F.count_distinct("customer_unique_id").alias("people"),
+        F.sum("price").cast("decimal(20,2)").alias("revenue"),
+    )
+
+
+SALES_CUBE_SQL = """
+SELECT month, customer_state, product_category_name,
+       GROUPING(month) = 1 AS all_months, GROUPING(customer_state) = 1 AS all_states, GROUPING(product_category_name) = 1 AS all_categories,
+       count(DISTINCT order_id) AS orders, count(DISTINCT customer_unique_id) AS people, CAST(sum(price) AS DECIMAL(20,2)) AS revenue
+FROM (
+    SELECT strftime(o.order_purchase_timestamp, '%Y-%m') AS month, c.customer_state, p.product_category_name,
+           o.order_id, c.customer_unique_id, i.price
+    FROM order_items i
+    JOIN shop_orders o ON o.order_id = i.order_id AND o.order_status = 'delivered'
+    JOIN customers c ON c.customer_id = o.customer_id
+    JOIN products p ON p.product_id = i.product_id
+)
+GROUP BY CUBE (month, customer_state, product_category_name)
+"""
+
+
+def category_affinity(t: ShopTables) -> DataFrame:
+    """Pairs of categories that the same people bought, and how much more often than by chance.
+
+    lift compares the people who bought both with what independent purchases would give.
+    People with the same set of categories are counted together before pairs are formed, so
+    the pairs grow with the number of different sets and not with the number of people.
+    """
+    lines = t.order_items.select("order_id", "product_id").join(
+        t.products.where("product_category_name is not null").select("product_id", "product_category_name"), "product_id"
+    )
+    orders = orders_with_status(t).select("order_id", "customer_id")
+    bought = lines.join(orders, "order_id").join(account_people(t), "customer_id")
+    sets = (
+        bought.groupBy("customer_unique_id")
+        .agg(F.sort_array(F.collect_set("product_category_name")).alias("categories"))
+        .groupBy("categories")
+        .agg(F.count(F.lit(1)).alias("people"))
+    )
+    # A category paired with itself counts all its buyers.
+    pairs = F.transform("categories", lambda a: F.transform(F.filter("categories", lambda b: b >= a), lambda b: F.struct(a.alias("category_a"), b.alias("category_b"))))
+    counts = sets.select("people", F.inline(F.flatten(pairs))).groupBy("category_a", "category_b").agg(F.sum("people").alias("people_both"))
+    buyers = counts.where("category_a = category_b")
+    buyers_a = buyers.select("category_a", F.col("people_both").alias("people_a"))
+    buyers_b = buyers.select("category_b", F.col("people_both").alias("people_b"))
+    everyone = sets.agg(F.sum("people")).scalar()
+    both, a, b = (F.col(c).cast("double") for c in ("people_both", "people_a", "people_b"))
+    return (
+        counts.where("category_a < category_b")
+        .join(buyers_a, "category_a")
+        .join(buyers_b, "category_b")
+        .select("category_a", "category_b", "people_both", "people_a", "people_b", (both * everyone / (a * b)).alias("lift"))
+    )
+
+
+CATEGORY_AFFINITY_SQL = """
+WITH bought AS (
+    SELECT DISTINCT c.customer_unique_id AS person, p.product_category_name AS category
+    FROM order_items i
+    JOIN shop_orders o ON o.order_id = i.order_id AND o.order_status = 'delivered'
+    JOIN customers c ON c.customer_id = o.customer_id
+    JOIN products p ON p.product_id = i.product_id
+    WHERE c.customer_unique_id IS NOT NULL AND p.product_category_name IS NOT NULL
+),
+buyers AS (SELECT category, count(*) AS n FROM bought GROUP BY category),
+pairs AS (
+    SELECT a.category AS category_a, b.category AS category_b, count(*) AS people_both
+    FROM bought a JOIN bought b ON b.person = a.person AND b.category > a.category GROUP BY ALL
+)
+SELECT category_a, category_b, people_both, a.n AS people_a, b.n AS people_b,
+       CAST(people_both AS DOUBLE) * (SELECT count(DISTINCT person) FROM bought) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs JOIN buyers a ON a.category = category_a JOIN buyers b ON b.category = category_b
+"""

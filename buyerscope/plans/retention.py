@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from buyerscope.functions import numeric as N
 from buyerscope.functions import sqltext as S
-from buyerscope.functions.labels import buyer_type
+from buyerscope.functions.labels import buyer_type, delivery_status
 from buyerscope.operators.events import first_events
-from buyerscope.operators.facts import customer_orders, days_between, order_history
+from buyerscope.operators.facts import account_people, customer_orders, days_between, order_history, orders_with_status
 from buyerscope.operators.shares import with_share_of_total
 from buyerscope.operators.ranking import first_rows
 from buyerscope.sources.tables import ShopTables
@@ -206,3 +206,67 @@ SELECT strftime(cells.c, '%Y-%m') AS cohort_month, CAST(k AS INTEGER) AS months_
        {S.pct("active", "size")} AS retention_pct
 FROM cells JOIN sizes ON sizes.c = cells.c
 """
+
+
+def repeat_purchase_curves(t: ShopTables, end: str = "2018-10-17") -> DataFrame:
+    """Share of buyers who have come back by each day after their first purchase.
+
+    One curve for each delivery status of the first order (people without a delivery date
+    are left out). People who haven't bought again by ``end`` are watched up to that day and
+    count among the watched until then, so recent buyers don't lower the share (the
+    Kaplan-Meier estimate).
+    """
+    until = F.lit(end).cast("date")
+    orders = orders_with_status(t).where(F.to_date("order_purchase_timestamp") <= until)
+    bought = orders.join(account_people(t), "customer_id").select(
+        "customer_unique_id",
+        F.struct("order_purchase_timestamp", "order_id").alias("purchase"),
+        F.struct("order_delivered_customer_date", "order_estimated_delivery_date").alias("delivery"),
+    )
+    firsts = bought.groupBy("customer_unique_id").agg(F.min("purchase").alias("first"), F.min_by("delivery", "purchase").alias("delivery"))
+    seconds = bought.join(firsts.select("customer_unique_id", "first"), "customer_unique_id").where("purchase > first").groupBy("customer_unique_id").agg(F.min("purchase").alias("second"))
+    first_day = F.col("first.order_purchase_timestamp")
+    delay = days_between(F.col("delivery.order_delivered_customer_date"), F.col("delivery.order_estimated_delivery_date"))
+    days = (
+        firsts.where("delivery.order_delivered_customer_date is not null")
+        .join(seconds, "customer_unique_id", "left")
+        .select(
+            delivery_status(delay).alias("delivery_status"),
+            days_between(F.coalesce("second.order_purchase_timestamp", until), first_day).alias("day"),
+            F.col("second").isNotNull().alias("back"),
+        )
+        .groupBy("delivery_status", "day")
+        .agg(F.count_if("back").alias("returned"), F.count(F.lit(1)).alias("gone"))
+    )
+    # A window holds one row for each day of the calendar at most.
+    onwards = Window.partitionBy("delivery_status").orderBy(F.col("day").desc())
+    so_far = Window.partitionBy("delivery_status").orderBy("day")
+    watched = days.withColumn("watched", F.sum("gone").over(onwards)).where("returned > 0")
+    stay = F.product(1 - F.col("returned") / F.col("watched")).over(so_far)
+    return watched.select("delivery_status", "day", "returned", "watched", (1 - stay).alias("returned_share"))
+
+
+REPEAT_PURCHASE_CURVES_SQL = """
+WITH o AS (
+    SELECT DISTINCT c.customer_unique_id AS person, o.order_id, o.order_purchase_timestamp AS bought,
+           o.order_delivered_customer_date AS delivered, o.order_estimated_delivery_date AS promised
+    FROM shop_orders o JOIN customers c ON c.customer_id = o.customer_id
+    WHERE o.order_status = 'delivered' AND c.customer_unique_id IS NOT NULL AND CAST(o.order_purchase_timestamp AS DATE) <= DATE '2018-10-17'
+),
+n AS (SELECT *, row_number() OVER w AS nr, lead(bought) OVER w AS again FROM o WINDOW w AS (PARTITION BY person ORDER BY bought, order_id)),
+f AS (
+    SELECT CAST(date_diff('day', CAST(promised AS DATE), CAST(delivered AS DATE)) AS INTEGER) AS late,
+           CAST(date_diff('day', CAST(bought AS DATE), CAST(coalesce(again, TIMESTAMP '2018-10-17') AS DATE)) AS INTEGER) AS day, again IS NOT NULL AS back
+    FROM n WHERE nr = 1 AND delivered IS NOT NULL
+),
+d AS (
+    SELECT CASE WHEN late <= 0 THEN 'On Time / Early' WHEN late <= 3 THEN 'Slightly Late (1–3 days)'
+                WHEN late <= 7 THEN 'Late (4–7 days)' ELSE 'Very Late (7+ days)' END AS delivery_status, day, back
+    FROM f
+),
+k AS (SELECT delivery_status, day, count(*) FILTER (back) AS returned, count(*) AS gone FROM d GROUP BY ALL),
+s AS (SELECT *, CAST(sum(gone) OVER (PARTITION BY delivery_status ORDER BY day DESC) AS BIGINT) AS watched FROM k)
+SELECT delivery_status, day, returned, watched,
+       1 - product(1 - returned / watched) OVER (PARTITION BY delivery_status ORDER BY day) AS returned_share
+FROM s WHERE returned > 0
+"""

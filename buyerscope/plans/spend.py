@@ -7,12 +7,12 @@ rows, not orders, so split payments lower them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerscope.functions import numeric as N
 from buyerscope.functions import sqltext as S
-from buyerscope.functions.labels import spend_segment
+from buyerscope.functions.labels import label_by_rules, spend_segment
 from buyerscope.functions.text import fold_code, fold_name
 from buyerscope.operators.facts import customer_orders, customer_payments, order_history, spend_by
 from buyerscope.operators.shares import with_share_of_total
@@ -178,8 +178,7 @@ def city_revenue_normalized(t: ShopTables) -> DataFrame:
 CITY_REVENUE_NORMALIZED_SQL = f"""
 WITH {S.PAID_ROWS_CTE},
 keyed AS (
-    SELECT regexp_replace(strip_accents(lower(regexp_replace(customer_city, '^\\s+|\\s+$', '', 'g'))), '\\s+', ' ', 'g') AS city_key,
-           upper(regexp_replace(customer_state, '^\\s+|\\s+$', '', 'g')) AS state_key,
+    SELECT {S.CITY_KEY} AS city_key, {S.STATE_KEY} AS state_key,
            customer_unique_id, payment_value
     FROM paid
 )
@@ -254,3 +253,52 @@ SELECT payment_type, count(DISTINCT customer_unique_id) AS num_customers,
        {S.int_mean("sum(payment_installments)", "count(payment_installments)", 1)} AS avg_installments
 FROM paid GROUP BY payment_type
 """
+
+
+def revenue_movements(t: ShopTables) -> DataFrame:
+    """Each month's change in revenue by people who are new, returned, spent more, less or the same, or stayed away.
+
+    The changes of a month add up to its revenue minus that of the month before. Every
+    calendar month counts, also one without any payment.
+    """
+    bought = F.col("order_purchase_timestamp")
+    paid = customer_payments(t).where(bought.isNotNull()).withColumn("month", F.year(bought) * 12 + F.month(bought) - 1)
+    monthly = paid.groupBy("customer_unique_id", "month").agg(F.sum("payment_value").alias("spent"))
+    # A person has one row for each calendar month at most.
+    history = Window.partitionBy("customer_unique_id").orderBy("month")
+    seen = monthly.select(
+        "month", "spent", F.lag("month").over(history).alias("before"), F.lag("spent").over(history).alias("spent_before"), F.lead("month").over(history).alias("after")
+    )
+    in_both = F.col("before") == F.col("month") - 1
+    change = F.when(in_both, F.col("spent") - F.col("spent_before")).otherwise(F.col("spent"))
+    movement = label_by_rules([(F.col("before").isNull(), "new"), (~in_both, "returned"), (change > 0, "more"), (change < 0, "less")], "same")
+    now = F.struct(F.col("month").alias("month"), movement.alias("movement"), change.alias("change"))
+    away = F.struct((F.col("month") + 1).alias("month"), F.lit("away").alias("movement"), (-F.col("spent")).alias("change"))
+    stays_away = (F.coalesce("after", F.lit(0)) != F.col("month") + 1) & (F.col("month") < monthly.agg(F.max("month")).scalar())
+    moves = seen.select(F.inline(F.when(stays_away, F.array(now, away)).otherwise(F.array(now))))
+    totals = moves.groupBy("month", "movement").agg(F.count(F.lit(1)).alias("people"), F.sum("change").cast("decimal(20,2)").alias("change"))
+    name = F.format_string("%04d-%02d", F.floor(F.col("month") / 12), F.col("month") % 12 + 1)
+    return totals.select(name.alias("month"), "movement", "people", "change")
+
+
+REVENUE_MOVEMENTS_SQL = f"""
+WITH {S.PAID_ROWS_CTE},
+spent AS (
+    SELECT customer_unique_id AS person, date_trunc('month', order_purchase_timestamp) AS month, sum(payment_value) AS total
+    FROM paid WHERE order_purchase_timestamp IS NOT NULL GROUP BY ALL
+),
+months AS (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month FROM spent),
+firsts AS (SELECT person, min(month) AS first FROM spent GROUP BY person),
+pairs AS (
+    SELECT m.month, f.first, s.total AS now, b.total AS before
+    FROM months m CROSS JOIN firsts f
+    LEFT JOIN spent s ON s.month = m.month AND s.person IS NOT DISTINCT FROM f.person
+    LEFT JOIN spent b ON b.month = m.month - INTERVAL 1 MONTH AND b.person IS NOT DISTINCT FROM f.person
+    WHERE s.total IS NOT NULL OR b.total IS NOT NULL
+)
+SELECT strftime(month, '%Y-%m') AS month,
+       CASE WHEN now IS NULL THEN 'away' WHEN first = month THEN 'new' WHEN before IS NULL THEN 'returned'
+            WHEN now > before THEN 'more' WHEN now < before THEN 'less' ELSE 'same' END AS movement,
+       count(*) AS people, CAST(sum(coalesce(now, 0) - coalesce(before, 0)) AS DECIMAL(20,2)) AS change
+FROM pairs GROUP BY ALL
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from buyerscope.plans import categories, customers, profile, quality, retention, rfm, spend, value
+from buyerscope.plans import addresses, categories, customers, deliveries, orders, profile, quality, retention, reviews, rfm, spend, value
 from shop_cases import assert_same, duck_for_folder
 
 CASES = {
@@ -56,6 +56,16 @@ CASES = {
     "key_violations": (quality.key_violations, quality.KEY_VIOLATIONS_SQL),
     "orphan_orders": (quality.orphan_orders, quality.ORPHAN_ORDERS_SQL),
     "referential_gaps": (quality.referential_gaps, quality.REFERENTIAL_GAPS_SQL),
+    "sales_cube": (categories.sales_cube, categories.SALES_CUBE_SQL),
+    "address_history": (addresses.address_history, addresses.ADDRESS_HISTORY_SQL),
+    "category_affinity": (categories.category_affinity, categories.CATEGORY_AFFINITY_SQL),
+    "order_mart": (orders.order_mart, orders.ORDER_MART_SQL),
+    "review_words": (reviews.review_words, reviews.REVIEW_WORDS_SQL),
+    "seller_scorecard": (orders.seller_scorecard, orders.SELLER_SCORECARD_SQL),
+    "payment_reconciliation": (orders.payment_reconciliation, orders.PAYMENT_RECONCILIATION_SQL),
+    "delivery_stages": (deliveries.delivery_stages, deliveries.DELIVERY_STAGES_SQL),
+    "repeat_purchase_curves": (retention.repeat_purchase_curves, retention.REPEAT_PURCHASE_CURVES_SQL),
+    "revenue_movements": (spend.revenue_movements, spend.REVENUE_MOVEMENTS_SQL),
     "key_quarantine_report": (quality.key_quarantine_report, quality.QUARANTINE_KEY_VIOLATIONS_SQL),
 }
 
