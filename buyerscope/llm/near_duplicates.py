@@ -12,10 +12,13 @@ most n / 7 if it isn't the larger of the two.
    can't lack them all (the prefix). Documents with the same prefix and size are
    collapsed into one group.
 3. Members are verified against one document of their group, and groups against one
-   neighbour; what links is one component. This is repeated with other neighbours,
-   so a large group of copies costs a few comparisons for each member.
-4. All pairs that still lie in different components are verified if they share a
-   shingle of the larger one's prefix and of the smaller one's short prefix, for n / 7.
+   neighbour; what links is one component.
+4. Documents whose prefixes meet in frequent shingles form crowds. A crowd is cut into
+   tiles, and each pair of tiles goes to one task, which counts the common shingles of
+   all its documents by matrix products and returns only what links components.
+5. What is left has rare shingles. Pairs in different components and crowds are verified
+   if they share a shingle of the larger one's prefix and of the smaller one's short
+   prefix, for n / 7.
 
 Hashes below a threshold stand for the shingles of long documents: what holds for a
 set holds for its part with small hashes too, as long as that has more than n / 4.
@@ -39,8 +42,12 @@ SHINGLE = 5
 #: seven standard deviations to n / 4. Sizes up to a third above the next bound count
 #: in both classes, so that any two linked documents have a class in common.
 SIZE_CLASSES = ((0, 1.0), (128, 0.6), (512, 0.42), (2048, 0.335), (8192, 0.295))
-#: Rounds in which every document is compared with one neighbour.
-NEIGHBOUR_ROUNDS = 2
+#: Documents that share a prefix shingle with at least so many others form a crowd.
+CROWD = 64
+#: A tile of a crowd has about so many documents or shingles at most.
+TILE_DOCS, TILE_SHINGLES = 512, 250_000
+#: Columns of the matrices that are multiplied at once.
+MATRIX_COLUMNS = 4096
 #: Tables of at most so many rows are sent to all tasks; larger ones are shuffled.
 BROADCAST_ROWS = 1_000_000
 
@@ -129,21 +136,20 @@ def _alive(rows: DataFrame, about: DataFrame, store: Scratch) -> DataFrame:
     return store(each.join(about, ["doc_id", "size_class"]).withColumn("needed", needed).where("needed > 0").select("doc_id", "size_class", "size", "needed"))
 
 
-def _prefixes(rows: DataFrame, about: DataFrame, store: Scratch) -> DataFrame:
+def _prefixes(shared: DataFrame, about: DataFrame, store: Scratch) -> DataFrame:
     """The rarest shared shingles of every document that may have a link.
 
     Shingles that only settled documents share are single again, which settles
-    further documents.
+    further documents. Each table of shingles is dropped once the next one is stored.
     """
-    entries = rows
+    table, rows = shared, shared.where("about is null")
     for _ in range(2):
         alive = _alive(rows, about, store)
         dealt = rows.select("shingle", "doc_id", "size_class").join(_few(alive.select("doc_id", "size_class")), ["doc_id", "size_class"]).repartition("shingle")
         counts = dealt.groupBy("shingle").agg(F.count("*").alias("docs")).where("docs > 1")
         fewer = store(dealt.join(counts, "shingle"))
-        if rows is not entries:
-            store.drop(rows)
-        rows = fewer
+        store.drop(table)
+        table = rows = fewer
     alive = _alive(rows, about, store)
     rarest = F.row_number().over(Window.partitionBy("doc_id", "size_class").orderBy("docs", "shingle"))
     ranked = rows.join(_few(alive), ["doc_id", "size_class"]).withColumn("rank", rarest).where("rank <= needed")
@@ -171,29 +177,96 @@ def _labelled(prefixes: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(mixed, "shingle")
 
 
-def _neighbours(rows: DataFrame, turn: int) -> DataFrame:
+def _neighbours(rows: DataFrame) -> DataFrame:
     """For each document the one of another component with which it shares most prefixes, among one for each shingle.
 
-    At first that one has the fewest shingles of its own: in a group of edited copies it
-    is nearest to the original, and so links with most others. Later it is any.
+    That one has the fewest shingles of its own: in a group of edited copies it is nearest
+    to the original, and so links with most others.
     """
-    order = F.xxhash64("doc_id", F.lit(turn)) if turn else F.col("central")
-    chosen = rows.groupBy("shingle").agg(F.max_by(F.struct("doc_id", "component"), F.struct(order, "doc_id")).alias("hub"))
+    chosen = rows.groupBy("shingle").agg(F.max_by(F.struct("doc_id", "component"), F.struct("central", "doc_id")).alias("hub"))
     met = rows.join(chosen, "shingle").where("hub.component <> component")
     counted = met.groupBy("doc_id", F.col("hub.doc_id").alias("hub")).agg(F.count("*").alias("n"))
     best = counted.groupBy("doc_id").agg(F.max_by("hub", F.struct("n", "hub")).alias("hub"))
     return best.select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
 
 
-def _every_pair(rows: DataFrame) -> DataFrame:
-    """All pairs of documents of different components that share a prefix shingle and may be alike in size."""
-    smaller = rows.where("short").select("shingle", F.col("component").alias("c1"), F.col("doc_id").alias("a"), F.col("size").alias("size_a"))
-    larger = rows.select("shingle", F.col("component").alias("c2"), F.col("doc_id").alias("b"), F.col("size").alias("size_b"), F.col("short").alias("short_b"))
-    one = smaller.groupBy("shingle", "c1").agg(F.min("size_a").alias("least_a"), F.max("size_a").alias("most_a"))
-    two = larger.groupBy("shingle", "c2").agg(F.min("size_b").alias("least_b"), F.max("size_b").alias("most_b"))
-    couples = one.join(two, "shingle").where("c1 <> c2 and least_a <= most_b and 4 * most_a >= 3 * least_b").select("shingle", "c1", "c2")
-    pairs = couples.join(smaller, ["shingle", "c1"]).join(larger, ["shingle", "c2"])
-    return pairs.where("size_a <= size_b and 4 * size_a >= 3 * size_b and (size_a < size_b or short_b and a < b)").select("a", "b").distinct()
+def common_shingles(sets: pa.ListArray) -> np.ndarray:
+    """How many shingles each two of n sets have in common, as an n x n matrix."""
+    n = len(sets)
+    size = np.diff(sets.offsets.to_numpy())
+    of, shingle = np.repeat(np.arange(n), size), sets.flatten().to_numpy()
+    order = np.lexsort((of, shingle))
+    of, shingle = of[order], shingle[order]
+    new = np.append(True, shingle[1:] != shingle[:-1])[: len(shingle)]
+    column = np.cumsum(new) - 1
+    holders = np.bincount(column)
+    common = np.zeros((n, n), dtype=np.float32)
+    # A shingle of few sets adds one for each pair of them, a frequent one is a column of ones.
+    few = holders[column] <= max(2, n // 64)
+    rare_of, rare_column = of[few], column[few]
+    for apart in range(1, int(holders[holders <= max(2, n // 64)].max(initial=1))):
+        same = rare_column[apart:] == rare_column[:-apart]
+        pairs = rare_of[:-apart][same] * n + rare_of[apart:][same]
+        common += np.bincount(pairs, minlength=n * n).reshape(n, n)
+    common += common.T
+    of, column = of[~few], np.cumsum(new & ~few)[~few] - 1
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, MATRIX_COLUMNS):
+        low, high = np.searchsorted(column, (start, start + MATRIX_COLUMNS))
+        ones = np.zeros((n, MATRIX_COLUMNS), dtype=np.float32)
+        ones[of[low:high], column[low:high] - start] = 1
+        common += ones @ ones.T
+    np.fill_diagonal(common, size)
+    return common
+
+
+def _linked(tiles: pa.Table) -> pa.Table:
+    """Links (a, b) that connect what is similar in one pair of tiles: each document with the first of its kind."""
+    tiles = tiles.sort_by("doc_id").combine_chunks()
+    doc, shingles = tiles.column("doc_id").to_numpy(), tiles.column("shingles").chunk(0)
+    common = common_shingles(shingles)
+    size = common.diagonal()
+    similar = 4 * common >= 3 * (size[:, None] + size[None, :] - common)
+    first = np.full(len(doc), -1)
+    for start in range(len(doc)):
+        reached = np.array([start]) if first[start] < 0 else np.empty(0, dtype=np.int64)
+        while len(reached):
+            first[reached] = start
+            reached = np.flatnonzero(similar[reached].any(axis=0) & (first < 0))
+    other = first != np.arange(len(doc))
+    return pa.table({"a": doc[other], "b": doc[first[other]]})
+
+
+def _crowds(rows: DataFrame, store: Scratch) -> DataFrame:
+    """The crowd of each document that has a frequent prefix shingle: doc_id and crowd."""
+    frequent = rows.groupBy("shingle").agg(F.count("*").alias("docs"), F.min("doc_id").alias("b")).where(F.col("docs") > CROWD)
+    met = rows.join(frequent.select("shingle", "b"), "shingle").select(F.col("doc_id").alias("a"), "b").distinct()
+    return connected_components(met, store).select(F.col("node").alias("doc_id"), F.col("component").alias("crowd"))
+
+
+def _within_crowds(rows: DataFrame, crowds: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links that connect all similar documents of each crowd."""
+    members = rows.select("doc_id", "component", "size").distinct().join(crowds, "doc_id")
+    tiles = F.greatest(F.ceil(F.count("*") / TILE_DOCS), F.ceil(F.sum("size") / TILE_SHINGLES))
+    mixed = members.groupBy("crowd").agg(tiles.alias("tiles"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    own = F.pmod(F.xxhash64("doc_id"), "tiles")
+    dealt = members.join(mixed.select("crowd", "tiles"), "crowd").select("doc_id", "crowd", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other"))
+    pairs = dealt.select("doc_id", "crowd", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    return pairs.join(sets, "doc_id").groupBy("crowd", "low", "high").applyInArrow(_linked, "a long, b long")
+
+
+def _every_pair(rows: DataFrame, crowds: DataFrame) -> DataFrame:
+    """All pairs of documents of different components and crowds that share a prefix shingle and may be alike in size.
+
+    A frequent shingle has all its documents in one crowd, so only rare ones remain.
+    """
+    place = F.struct(F.col("crowd").isNull(), F.coalesce("crowd", "component"))
+    placed = rows.join(crowds, "doc_id", "left").withColumn("crowd", place)
+    mixed = placed.groupBy("shingle").agg(F.min("crowd").alias("low"), F.max("crowd").alias("high")).where("low <> high").select("shingle")
+    placed = placed.join(mixed, "shingle")
+    smaller = placed.where("short").select("shingle", F.col("component").alias("c1"), F.col("crowd").alias("crowd_a"), F.col("doc_id").alias("a"), F.col("size").alias("size_a"))
+    larger = placed.select("shingle", F.col("component").alias("c2"), F.col("crowd").alias("crowd_b"), F.col("doc_id").alias("b"), F.col("size").alias("size_b"), F.col("short").alias("short_b"))
+    apart = "c1 <> c2 and crowd_a <> crowd_b and size_a <= size_b and 4 * size_a >= 3 * size_b and (size_a < size_b or short_b and a < b)"
+    return smaller.join(larger, "shingle").where(apart).select("a", "b").distinct()
 
 
 def find_groups(docs: DataFrame) -> DataFrame:
@@ -214,8 +287,8 @@ def find_groups(docs: DataFrame) -> DataFrame:
     schema = "shingle long, doc_id long, size_class int, about struct<size: long, emitted: long, copy_of: long>"
     emitted = texts.mapInArrow(entries, schema)
     shared = store(emitted.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(_shared, schema))
-    about = shared.where("about is not null").select("doc_id", "size_class", "about.*")
-    prefixes = _prefixes(shared.where("about is null"), about, store)
+    about = store(shared.where("about is not null").select("doc_id", "size_class", "about.*"))
+    prefixes = _prefixes(shared, about, store)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -233,13 +306,18 @@ def find_groups(docs: DataFrame) -> DataFrame:
     members = alike.join(first, ["size_class", "size", "prefix"]).where("doc_id <> b").select(F.col("doc_id").alias("a"), "b")
     links = store(links.union(_verified(members, full, store)))
     labels = connected_components(links, store)
-    for turn in range(NEIGHBOUR_ROUNDS + 1):
-        rows = store(_labelled(prefixes, labels))
-        found = _verified(_neighbours(rows, turn) if turn < NEIGHBOUR_ROUNDS else _every_pair(rows), full, store)
-        store.drop(rows)
+
+    def connect(found: DataFrame) -> None:
+        nonlocal links, labels
         if not found.isEmpty():
             links = links.union(found)
             labels = connected_components(links, store)
 
+    connect(_verified(_neighbours(_labelled(prefixes, labels)), full, store))
+    rows = store(_labelled(prefixes, labels))
+    crowds = store(_crowds(rows, store))
+    connect(store(_within_crowds(rows, crowds, full)))
+    connect(_verified(_every_pair(_labelled(prefixes, labels), crowds), full, store))
+
     sizes = about.groupBy("doc_id").agg(F.max("size").alias("n_shingles"))
     return sizes.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

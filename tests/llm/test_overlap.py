@@ -119,3 +119,31 @@ def test_leaks_match_brute_force(documents, spark, texts, part_windows):
 def test_nothing_leaks_without_a_benchmark(documents, spark):
     docs = documents(["a b", None])
     assert decontamination.remove_contaminated(docs, spark.createDataFrame([], "item_id long, text string")).count() == 2
+
+
+def test_a_crowd_of_edited_copies_matches_brute_force(documents, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CROWD", 8)
+    monkeypatch.setattr(near_duplicates, "TILE_DOCS", 50)
+    rng, original, texts = random.Random(11), made_up(300, 60), []
+    for i in range(260):
+        text = list(original)
+        for _ in range(rng.choice([0, 1, 1, 2, 2, 3, 4])):
+            text[rng.randrange(60)] = f"own{i}"
+        texts.append(text)
+    sets = [{tuple(t[j : j + 5]) for j in range(56)} for t in texts]
+    label = list(range(260))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 4 * len(a & b) >= 3 * len(a | b) and label[i] != label[j]:
+                old, new = max(label[i], label[j]), min(label[i], label[j])
+                label = [new if x == old else x for x in label]
+    assert 3 < len(set(label)) < 200
+    rows = near_duplicates.find_groups(documents([" ".join(t) for t in texts]).repartition(3)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == dict(enumerate(label))
+
+
+def test_common_shingles_are_counted_for_rare_and_frequent_ones():
+    rng = random.Random(2)
+    sets = [{rng.randrange(40) for _ in range(20)} | {rng.randrange(40, 4000) for _ in range(60)} for _ in range(200)] + [{7}]
+    counted = near_duplicates.common_shingles(pa.array([sorted(s) for s in sets], pa.list_(pa.int64())))
+    assert counted.tolist() == [[len(a & b) for b in sets] for a in sets]
