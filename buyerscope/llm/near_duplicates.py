@@ -11,14 +11,14 @@ most n / 7 if it isn't the larger of the two.
 2. Of the shingles left, only the rarest are needed: so many that a linked document
    can't lack them all (the prefix). Documents with the same prefix and size are
    collapsed into one group.
-3. Members are verified against one document of their group, and groups against one
-   neighbour; what links is one component.
+3. Members are verified against the first document of their group. What links is one
+   component.
 4. Documents whose prefixes meet in frequent shingles form crowds. A crowd is cut into
    tiles, and each pair of tiles goes to one task, which counts the common shingles of
    all its documents by matrix products and returns only what links components.
-5. What is left has rare shingles. Pairs in different components and crowds are verified
-   if they share a shingle of the larger one's prefix and of the smaller one's short
-   prefix, for n / 7.
+5. What is left has rare shingles. Two groups make a pair if they share a shingle of the
+   larger one's prefix and of the smaller one's short prefix, for n / 7. Pairs within a
+   crowd or a component are done. The members of the others are verified with each other.
 
 Hashes below a threshold stand for the shingles of long documents: what holds for a
 set holds for its part with small hashes too, as long as that has more than n / 4.
@@ -42,6 +42,8 @@ SHINGLE = 5
 #: seven standard deviations to n / 4. Sizes up to a third above the next bound count
 #: in both classes, so that any two linked documents have a class in common.
 SIZE_CLASSES = ((0, 1.0), (128, 0.6), (512, 0.42), (2048, 0.335), (8192, 0.295))
+#: Texts are cut into shingles in groups of so many bytes, which bounds a task's memory.
+GROUP_BYTES = 1 << 20
 #: Documents that share a prefix shingle with at least so many others form a crowd.
 CROWD = 64
 #: A tile of a crowd has about so many documents or shingles at most.
@@ -140,21 +142,19 @@ def _prefixes(shared: DataFrame, about: DataFrame, store: Scratch) -> DataFrame:
     """The rarest shared shingles of every document that may have a link.
 
     Shingles that only settled documents share are single again, which settles
-    further documents. Each table of shingles is dropped once the next one is stored.
+    further documents. The table of all shared shingles is dropped as soon as possible.
     """
-    table, rows = shared, shared.where("about is null")
-    for _ in range(2):
-        alive = _alive(rows, about, store)
-        dealt = rows.select("shingle", "doc_id", "size_class").join(_few(alive.select("doc_id", "size_class")), ["doc_id", "size_class"]).repartition("shingle")
-        counts = dealt.groupBy("shingle").agg(F.count("*").alias("docs")).where("docs > 1")
-        fewer = store(dealt.join(counts, "shingle"))
-        store.drop(table)
-        table = rows = fewer
+    entries = shared.where("about is null").select("shingle", "doc_id", "size_class")
+    alive = _alive(entries, about, store)
+    dealt = entries.join(_few(alive.select("doc_id", "size_class")), ["doc_id", "size_class"]).repartition("shingle")
+    counts = dealt.groupBy("shingle").agg(F.count("*").alias("docs")).where("docs > 1")
+    rows = store(dealt.join(counts, "shingle"))
+    store.drop(shared)
     alive = _alive(rows, about, store)
     rarest = F.row_number().over(Window.partitionBy("doc_id", "size_class").orderBy("docs", "shingle"))
     ranked = rows.join(_few(alive), ["doc_id", "size_class"]).withColumn("rank", rarest).where("rank <= needed")
     short = F.col("rank") <= F.col("needed") - F.floor(F.col("size") / 4) + F.floor(F.col("size") / 7)
-    prefixes = store(ranked.select("shingle", "doc_id", "size_class", "size", short.alias("short"), (F.col("needed") / F.col("size")).alias("central")))
+    prefixes = store(ranked.select("shingle", "doc_id", "size_class", "size", short.alias("short")))
     store.drop(rows)
     return prefixes
 
@@ -177,19 +177,6 @@ def _labelled(prefixes: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(mixed, "shingle")
 
 
-def _neighbours(rows: DataFrame) -> DataFrame:
-    """For each document the one of another component with which it shares most prefixes, among one for each shingle.
-
-    That one has the fewest shingles of its own: in a group of edited copies it is nearest
-    to the original, and so links with most others.
-    """
-    chosen = rows.groupBy("shingle").agg(F.max_by(F.struct("doc_id", "component"), F.struct("central", "doc_id")).alias("hub"))
-    met = rows.join(chosen, "shingle").where("hub.component <> component")
-    counted = met.groupBy("doc_id", F.col("hub.doc_id").alias("hub")).agg(F.count("*").alias("n"))
-    best = counted.groupBy("doc_id").agg(F.max_by("hub", F.struct("n", "hub")).alias("hub"))
-    return best.select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
-
-
 def common_shingles(sets: pa.ListArray) -> np.ndarray:
     """How many shingles each two of n sets have in common, as an n x n matrix."""
     n = len(sets)
@@ -254,19 +241,32 @@ def _within_crowds(rows: DataFrame, crowds: DataFrame, sets: DataFrame) -> DataF
     return pairs.join(sets, "doc_id").groupBy("crowd", "low", "high").applyInArrow(_linked, "a long, b long")
 
 
-def _every_pair(rows: DataFrame, crowds: DataFrame) -> DataFrame:
-    """All pairs of documents of different components and crowds that share a prefix shingle and may be alike in size.
+def _candidates(prefixes: DataFrame, groups: DataFrame, labels: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Pairs of documents that may link, outside crowds and components.
 
-    A frequent shingle has all its documents in one crowd, so only rare ones remain.
+    A frequent shingle has all its documents in one crowd, so only shingles of few
+    documents make pairs.
     """
-    place = F.struct(F.col("crowd").isNull(), F.coalesce("crowd", "component"))
-    placed = rows.join(crowds, "doc_id", "left").withColumn("crowd", place)
-    mixed = placed.groupBy("shingle").agg(F.min("crowd").alias("low"), F.max("crowd").alias("high")).where("low <> high").select("shingle")
-    placed = placed.join(mixed, "shingle")
-    smaller = placed.where("short").select("shingle", F.col("component").alias("c1"), F.col("crowd").alias("crowd_a"), F.col("doc_id").alias("a"), F.col("size").alias("size_a"))
-    larger = placed.select("shingle", F.col("component").alias("c2"), F.col("crowd").alias("crowd_b"), F.col("doc_id").alias("b"), F.col("size").alias("size_b"), F.col("short").alias("short_b"))
-    apart = "c1 <> c2 and crowd_a <> crowd_b and size_a <= size_b and 4 * size_a >= 3 * size_b and (size_a < size_b or short_b and a < b)"
-    return smaller.join(larger, "shingle").where(apart).select("a", "b").distinct()
+    known = crowds.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "full")
+    members = groups.join(_few(known), "doc_id", "left").select("size_class", "lead", "doc_id", "crowd", F.coalesce("component", "doc_id").alias("component"))
+    about = members.groupBy("size_class", "lead").agg(F.min("crowd").alias("crowd"), F.min("component").alias("low"), F.max("component").alias("high"))
+    # Where all its pairs are done: the group's crowd, its one component, or nowhere else.
+    whole = F.col("low") == F.col("high")
+    place = 4 * F.when(F.col("crowd").isNotNull(), F.col("crowd")).when(whole, F.col("low")).otherwise(F.col("lead"))
+    place += F.when(F.col("crowd").isNotNull(), 0).when(whole, 1).otherwise(2)
+    about = about.withColumn("place", place)
+    leads = prefixes.withColumnRenamed("doc_id", "lead").join(_few(about.select("size_class", "lead", "place")), ["size_class", "lead"])
+    mixed = leads.groupBy("shingle").agg(F.min("place").alias("least"), F.max("place").alias("most")).where("least <> most").select("shingle")
+    leads = leads.join(mixed, "shingle")
+    named = lambda end: [F.col(c).alias(f"{c}_{end}") for c in ("lead", "place", "size", "short")]
+    pairs = leads.where("short").select("shingle", "size_class", *named("a")).join(leads.select("shingle", *named("b")), "shingle")
+    alike = "size_a <= size_b and 4 * size_a >= 3 * size_b and (size_a < size_b or short_b and lead_a < lead_b)"
+    pairs = pairs.where(f"place_a <> place_b and {alike}").select("size_class", "lead_a", "lead_b").distinct()
+    itself = about.where("crowd is null and low <> high").select("size_class", F.col("lead").alias("lead_a"), F.col("lead").alias("lead_b"))
+    one = members.select("size_class", F.col("lead").alias("lead_a"), F.col("doc_id").alias("a"), F.col("component").alias("of_a"))
+    two = members.select("size_class", F.col("lead").alias("lead_b"), F.col("doc_id").alias("b"), F.col("component").alias("of_b"))
+    expanded = pairs.union(itself).join(one, ["size_class", "lead_a"]).join(two, ["size_class", "lead_b"])
+    return expanded.where("of_a <> of_b and (lead_a <> lead_b or a < b)").select("a", "b")
 
 
 def find_groups(docs: DataFrame) -> DataFrame:
@@ -281,7 +281,7 @@ def find_groups(docs: DataFrame) -> DataFrame:
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for group in text_groups(batch, "text"):
+            for group in text_groups(batch, "text", GROUP_BYTES):
                 yield from _entries(group)
 
     schema = "shingle long, doc_id long, size_class int, about struct<size: long, emitted: long, copy_of: long>"
@@ -292,7 +292,7 @@ def find_groups(docs: DataFrame) -> DataFrame:
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for group in text_groups(batch, "text"):
+            for group in text_groups(batch, "text", GROUP_BYTES):
                 of, shingle = shingle_sets(group.column("text"))
                 bounds = np.searchsorted(of, np.arange(group.num_rows + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([group.column("doc_id"), pa.ListArray.from_arrays(bounds, shingle.view(np.int64))], ["doc_id", "shingles"])
@@ -302,8 +302,9 @@ def find_groups(docs: DataFrame) -> DataFrame:
 
     links = about.where("size > 0 and doc_id <> copy_of").select(F.col("doc_id").alias("a"), F.col("copy_of").alias("b"))
     alike = prefixes.groupBy("doc_id", "size_class", "size").agg(F.xxhash64(F.sort_array(F.collect_list("shingle"))).alias("prefix"))
-    first = alike.groupBy("size_class", "size", "prefix").agg(F.min("doc_id").alias("b"))
-    members = alike.join(first, ["size_class", "size", "prefix"]).where("doc_id <> b").select(F.col("doc_id").alias("a"), "b")
+    first = alike.groupBy("size_class", "size", "prefix").agg(F.min("doc_id").alias("lead"))
+    groups = store(alike.join(first, ["size_class", "size", "prefix"]).select("size_class", "lead", "doc_id"))
+    members = groups.where("doc_id <> lead").select(F.col("doc_id").alias("a"), F.col("lead").alias("b"))
     links = store(links.union(_verified(members, full, store)))
     labels = connected_components(links, store)
 
@@ -313,11 +314,10 @@ def find_groups(docs: DataFrame) -> DataFrame:
             links = links.union(found)
             labels = connected_components(links, store)
 
-    connect(_verified(_neighbours(_labelled(prefixes, labels)), full, store))
     rows = store(_labelled(prefixes, labels))
     crowds = store(_crowds(rows, store))
     connect(store(_within_crowds(rows, crowds, full)))
-    connect(_verified(_every_pair(_labelled(prefixes, labels), crowds), full, store))
+    connect(_verified(_candidates(prefixes, groups, labels, crowds), full, store))
 
     sizes = about.groupBy("doc_id").agg(F.max("size").alias("n_shingles"))
     return sizes.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

@@ -15,6 +15,7 @@ the windows across each boundary are checked too, and no repeat is cut short.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import compress
 
@@ -32,6 +33,7 @@ WINDOW = 13
 #: Length of the word runs from which anchors are chosen.
 ANCHOR_WORDS = 5
 
+_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -144,19 +146,27 @@ def find_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
 
 
-def _without(text: str | None, spans: list[dict] | None) -> tuple[int, int, str]:
-    words = (text or "").encode().split()
+def _without(text: str | None, spans: list[dict] | None, layout: bool) -> tuple[int, int, str]:
+    data = (text or "").encode()
+    words = data.split()
     if not spans:
-        return len(words), 0, b" ".join(words).decode()
+        return len(words), 0, data.decode() if layout else b" ".join(words).decode()
     depth = np.zeros(len(words) + 1, dtype=np.int64)
     np.add.at(depth, [min(s["first"], len(words)) for s in spans], 1)
     np.add.at(depth, [min(s["end"], len(words)) for s in spans], -1)
     keep = np.cumsum(depth[:-1]) == 0
-    return len(words), len(words) - int(keep.sum()), b" ".join(compress(words, keep.tolist())).decode()
+    if layout:
+        # A word goes with the blanks behind it.
+        starts = [m.start() for m in _WORD.finditer(data)] + [len(data)]
+        kept = data[: starts[0]] + b"".join(data[a:b] for a, b, k in zip(starts, starts[1:], keep.tolist()) if k)
+    else:
+        kept = b" ".join(compress(words, keep.tolist()))
+    return len(words), len(words) - int(keep.sum()), kept.decode()
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The rows of ``docs`` with n_words, n_removed and kept_text: the words that are left, with single spaces.
+def remove_repeats(docs: DataFrame, window: int = WINDOW, layout: bool = False) -> DataFrame:
+    """The rows of ``docs`` with n_words, n_removed and kept_text: the words that are left, with single spaces,
+    or with ``layout`` as they stand in the text, with its line breaks and indentation.
 
     Null texts have no words. Rows without an id keep all words. Rows that share an
     id should have the same text; each loses the words at the places found in any of
@@ -170,7 +180,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for group in text_groups(batch, "text"):
-                done = [_without(t, s) for t, s in zip(group.column("text").to_pylist(), group.column("_spans").to_pylist(), strict=True)]
+                done = [_without(t, s, layout) for t, s in zip(group.column("text").to_pylist(), group.column("_spans").to_pylist(), strict=True)]
                 columns = [c for c, name in zip(group.columns, group.schema.names, strict=True) if name != "_spans"]
                 made = [pa.array([x[i] for x in done], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.string()))]
                 yield pa.RecordBatch.from_arrays([*columns, *made], [*kept, *added])

@@ -49,7 +49,7 @@ def _power_table(base: np.uint64, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64, kept for the next call."""
     table = _powers.get(int(base))
     if table is None or len(table) < n:
-        factors = np.full(max(n, GROUP_BYTES + (1 << 16)), base, dtype=np.uint64)
+        factors = np.full(1 << n.bit_length(), base, dtype=np.uint64)
         factors[0] = 1
         table = _powers[int(base)] = np.cumprod(factors, dtype=np.uint64)
     return table
