@@ -30,6 +30,8 @@ from buyerscope.llm.words import NON_BLANK, mix, split_words, text_groups
 
 #: The shortest repeat, in words.
 WINDOW = 13
+#: Repeats within a group of texts of so many bytes need no shuffle.
+GROUP_BYTES = 4 << 20
 #: Length of the word runs from which anchors are chosen.
 ANCHOR_WORDS = 5
 
@@ -135,7 +137,7 @@ def find_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for group in text_groups(batch, "text"):
+            for group in text_groups(batch, "text", GROUP_BYTES):
                 if (found := _stretches(group, window)) is not None:
                     yield found
 

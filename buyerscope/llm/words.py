@@ -25,7 +25,7 @@ SAME_CASE = np.arange(256, dtype=np.uint8)
 LOWER_CASE = np.array([b + 32 if 0x41 <= b <= 0x5A else b for b in range(256)], dtype=np.uint8)
 
 #: Texts are handled in groups of about so many bytes, which bounds memory.
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 1 << 20
 
 _BYTE_BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -49,7 +49,7 @@ def _power_table(base: np.uint64, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64, kept for the next call."""
     table = _powers.get(int(base))
     if table is None or len(table) < n:
-        factors = np.full(1 << n.bit_length(), base, dtype=np.uint64)
+        factors = np.full(n + (1 << 16), base, dtype=np.uint64)
         factors[0] = 1
         table = _powers[int(base)] = np.cumprod(factors, dtype=np.uint64)
     return table
