@@ -127,11 +127,13 @@ def load(path: str | None = None) -> ByteBpe:
     return ByteBpe(read_ranks(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")))
 
 
-def encode(docs: DataFrame, codec: ByteBpe, key: str = "doc_id", text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, codec: ByteBpe, key: str = "doc_id", text: str = "text", decoded: bool = False) -> DataFrame:
     """Columns ``key`` and ``token_ids`` for every row; a null or empty text has an empty list.
 
-    Other columns are left out; repeated rows and null keys stay as they are.
+    With ``decoded`` there is a further column of that name: the bytes that the ids stand for,
+    decoded in the same task. Other columns are left out; repeated rows and null keys stay as they are.
     """
+    names = ["key", "token_ids", "decoded"][: 2 + decoded]
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,11 +141,14 @@ def encode(docs: DataFrame, codec: ByteBpe, key: str = "doc_id", text: str = "te
                 ids = codec.encode([t or "" for t in group.column("text").to_pylist()])
                 offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
                 flat = pa.array(np.concatenate(ids), pa.int32())
-                yield pa.RecordBatch.from_arrays([group.column("key"), pa.ListArray.from_arrays(offsets, flat)], ["key", "token_ids"])
+                columns = [group.column("key"), pa.ListArray.from_arrays(offsets, flat)]
+                if decoded:
+                    columns.append(pa.array([codec.decode(x.tolist()) for x in ids], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(tokens, f"key {kind}, token_ids array<int>").withColumnRenamed("key", key)
+    return rows.mapInArrow(tokens, f"key {kind}, token_ids array<int>{', decoded binary' * decoded}").withColumnRenamed("key", key)
 
 
 def decode(tokens: DataFrame, codec: ByteBpe) -> DataFrame:
@@ -165,7 +170,7 @@ def decode(tokens: DataFrame, codec: ByteBpe) -> DataFrame:
 
 def round_trip_digest(docs: DataFrame, codec: ByteBpe) -> DataFrame:
     """Per document: number of tokens, digest of the ids and digest of the text decoded from them."""
-    rows = decode(encode(docs, codec), codec)
+    rows = encode(docs, codec, decoded=True)
     ids = F.concat_ws(",", F.col("token_ids").cast("array<string>"))
     return rows.select(
         "doc_id",

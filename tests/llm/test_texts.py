@@ -21,6 +21,7 @@ def test_tokens_equal_tiktoken(documents, ranks_path):
     rows = byte_bpe.decode(byte_bpe.encode(documents(texts), codec), codec).collect()
     assert {r["doc_id"]: r["token_ids"] for r in rows} == {i: other.encode_ordinary(t or "") for i, t in enumerate(texts)}
     assert {r["doc_id"]: r["decoded"].decode() for r in rows} == {i: t or "" for i, t in enumerate(texts)}
+    assert sorted(map(tuple, byte_bpe.encode(documents(texts), codec, decoded=True).collect())) == sorted(map(tuple, rows))
 
 
 def test_ranks_with_a_gap_are_refused():
