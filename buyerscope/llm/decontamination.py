@@ -3,173 +3,153 @@
 Every benchmark item is a set of windows: each run of ``WINDOW`` words, or the
 whole item if it is shorter. A window can only stand in a document that has all of
 its word shingles, so one shingle is enough to find it: the one that is rarest
-among the documents. The shingle's place in the window says where the window would
-begin, and there all of its words are compared.
+among the documents. Documents and windows are joined on that shingle. Its place in
+the window says where the window would begin, and there all of its words are compared.
+
+Windows and shingle counts stay tables. Tasks hold only a filter of a fixed size, which
+rules out most words of the documents before the join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from buyerscope.llm.lookup import HashTable, expand
+from buyerscope.llm.lookup import BitFilter, expand
+from buyerscope.llm.scratch import Scratch
 from buyerscope.llm.words import ALPHANUMERIC, LOWER_CASE, split_words, text_groups
 
 WINDOW = 10
 SHINGLE = 3
-#: Windows that a task holds at a time. A larger benchmark is taken in several
-#: parts of this size, each against all documents.
-PART_WINDOWS = 200_000
+#: The filter for shingles has 2 ** FILTER_BITS bits (16 MB).
+FILTER_BITS = 27
+
+_CANDIDATE = pa.struct([("shingle", pa.int64()), ("at", pa.int64()), ("before", pa.int32()), ("words", pa.list_(pa.int64()))])
+_SPANS = "array<struct<first: long, end: long>>"
+
+
+def _shingles(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the word runs of ``size``."""
+    total = np.zeros(max(0, len(words) - size + 1), dtype=np.uint64)
+    for j in range(size if len(total) else 0):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + words[j : len(total) + j]
+    return total
 
 
 def item_windows(items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Columns item_id and words (hashes of the window's words), one row for each window."""
+    """Columns item_id, words (hashes of the window's words) and shingles, one row for each window."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for group in text_groups(batch, "text"):
                 words = split_words(group.column("text"), ALPHANUMERIC, LOWER_CASE)
-                found, hashes = [], words.hashes.view(np.int64)
+                owner, found, shingles = [], [], []
                 for item, first, end in zip(group.column("item_id").to_pylist(), words.first[:-1], words.first[1:], strict=True):
                     size = min(window, end - first)
-                    found += [(item, hashes[i : i + size]) for i in range(first, end - size + 1) if size]
-                yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.list_(pa.int64()))], ["item_id", "words"])
+                    for i in range(first, end - size + 1 if size else first):
+                        owner.append(item)
+                        found.append(words.hashes[i : i + size].view(np.int64))
+                        shingles.append(_shingles(words.hashes[i : i + size], min(SHINGLE, size)).view(np.int64))
+                hashes = pa.list_(pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(owner, pa.string()), pa.array(found, hashes), pa.array(shingles, hashes)], ["item_id", "words", "shingles"])
 
-    return items.select(F.col("item_id").cast("string").alias("item_id"), "text").mapInArrow(cut, "item_id string, words array<long>")
+    return items.select(F.col("item_id").cast("string").alias("item_id"), "text").mapInArrow(cut, "item_id string, words array<long>, shingles array<long>")
 
 
-def _shingles(words: np.ndarray, size: int) -> np.ndarray:
-    """Hashes of the word runs of ``size`` along the last axis."""
-    total = np.zeros((*words.shape[:-1], words.shape[-1] - size + 1), dtype=np.uint64)
-    for j in range(size):
-        total = total * np.uint64(0x9E3779B97F4A7C15) + words[..., j : words.shape[-1] - size + 1 + j]
-    return total
+def _documents_with(docs: DataFrame, shingles: BitFilter, sizes: list[int]) -> DataFrame:
+    """In how many documents each shingle stands, for all shingles that pass the filter."""
 
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in (group for batch in batches for group in text_groups(batch, "text")):
+            words = split_words(group.column("text"), ALPHANUMERIC, LOWER_CASE)
+            for size in sizes:
+                found = _shingles(words.hashes, size)
+                at = shingles.find(found)
+                order = np.lexsort((words.owner[at], found[at]))
+                key, owner = found[at][order], words.owner[at][order]
+                new = np.ones(len(key), dtype=bool)
+                new[1:] = (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])
+                key, count = np.unique(key[new], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(count, pa.int64())], ["shingle", "docs"])
 
-class WindowIndex:
-    """Windows of one length, each filed under one of its shingles."""
-
-    def __init__(self, windows: np.ndarray, items: np.ndarray, counts: dict[int, int] | None = None):
-        self.length = windows.shape[1]
-        self.shingle = min(SHINGLE, self.length)
-        shingles = _shingles(windows, self.shingle)
-        self.table = HashTable(shingles.ravel())
-        if counts is None:
-            return
-        docs = np.array([counts.get(int(k), 0) for k in self.table.keys.view(np.int64)])
-        place = np.searchsorted(self.table.keys, shingles)
-        self.offset = docs[place].argmin(axis=1)
-        rarest = shingles[np.arange(len(shingles)), self.offset]
-        order = np.argsort(rarest, kind="stable")
-        self.windows, self.items, self.offset = windows[order], items[order], self.offset[order]
-        self.table = HashTable(rarest)
-        self.first = np.searchsorted(rarest[order], self.table.keys)
-        self.count = np.searchsorted(rarest[order], self.table.keys, side="right") - self.first
-
-    def find(self, hashes: np.ndarray, first: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """First word of every place where a window stands, and the window."""
-        if len(hashes) < self.shingle:
-            return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
-        at, place = self.table.find(_shingles(hashes, self.shingle))
-        hit, window = expand(self.first[place], self.count[place])
-        start = at[hit] - self.offset[window]
-        doc = owner[at[hit]]
-        inside = (start >= first[doc]) & (start + self.length <= first[doc + 1])
-        start, window = start[inside], window[inside]
-        same = (hashes[start[:, None] + np.arange(self.length)] == self.windows[window]).all(axis=1)
-        return start[same], window[same]
-
-
-def _by_length(rows: list) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Windows (as hashes) and their items, for each length."""
-    lengths: dict[int, list] = {}
-    for row in rows:
-        lengths.setdefault(len(row["words"]), []).append(row)
-    return [(np.array([r["words"] for r in same], dtype=np.int64).view(np.uint64), np.array([r["item_id"] for r in same], dtype=object)) for same in lengths.values()]
-
-
-def _shingle_counts(docs: DataFrame, windows: list[tuple[np.ndarray, np.ndarray]]) -> dict[int, int]:
-    """In how many documents each shingle of the windows stands."""
+    return docs.select("text").mapInArrow(counted, "shingle long, docs long").groupBy("shingle").agg(F.sum("docs").alias("docs"))
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        indexes = [WindowIndex(*w) for w in windows]
-        sizes = {index.shingle: [] for index in indexes}
-        for index in indexes:
-            sizes[index.shingle].append(index.table.keys)
-        tables = {size: HashTable(np.concatenate(keys)) for size, keys in sizes.items()}
-        totals = {size: np.zeros(len(table.keys), dtype=np.int64) for size, table in tables.items()}
-        for batch in batches:
-            for group in text_groups(batch, "text"):
-                words = split_words(group.column("text"), ALPHANUMERIC, LOWER_CASE)
-                owner = words.owner
-                for size, table in tables.items():
-                    if len(owner) >= size:
-                        at, place = table.find(_shingles(words.hashes, size))
-                        seen = np.unique(owner[at] * len(table.keys) + place) % max(1, len(table.keys))
-                        totals[size] += np.bincount(seen, minlength=len(table.keys))
-        for size, table in tables.items():
-            some = np.flatnonzero(totals[size])
-            yield pa.RecordBatch.from_arrays([pa.array(table.keys[some].view(np.int64)), pa.array(totals[size][some])], ["shingle", "docs"])
 
-    counts = docs.select("text").mapInArrow(counted, "shingle long, docs long").groupBy("shingle").agg(F.sum("docs").alias("docs"))
-    return {r["shingle"]: r["docs"] for r in counts.collect()}
+def _filed_windows(windows: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each distinct window under its rarest shingle, with the shingle's ``offset`` in it.
+
+    A window goes if no document has one of its shingles.
+    """
+    places = windows.select("words", "shingles").distinct().select("words", F.posexplode("shingles").alias("offset", "shingle"))
+    counted = places.join(counts, "shingle", "left").select("words", F.struct(F.coalesce("docs", F.lit(0)).alias("docs"), "offset", "shingle").alias("place"))
+    return counted.groupBy("words").agg(F.min("place").alias("place")).where("place.docs > 0").select("words", "place.offset", "place.shingle")
 
 
-def _search(docs: DataFrame, rows: list) -> DataFrame:
-    """Per document: n_words, spans of hit words and ids of the items found, for one part of the benchmark."""
-    windows = _by_length(rows)
-    counts = _shingle_counts(docs, windows)
+def _candidates(docs: DataFrame, shingles: BitFilter, sizes: list[int], window: int) -> DataFrame:
+    """doc_id, n_words and ``candidates``: places of shingles that pass the filter, with the words around them."""
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        indexes = [WindowIndex(*w, counts) for w in windows]
-        for batch in batches:
-            for group in text_groups(batch, "text"):
-                words = split_words(group.column("text"), ALPHANUMERIC, LOWER_CASE)
-                owner = words.owner
-                spans: list[list[dict]] = [[] for _ in range(group.num_rows)]
-                items: list[set[str]] = [set() for _ in range(group.num_rows)]
-                for index in indexes:
-                    for start, window in zip(*index.find(words.hashes, words.first, owner), strict=True):
-                        doc = owner[start]
-                        first = int(start - words.first[doc])
-                        spans[doc].append({"first": first, "end": first + index.length})
-                        items[doc].add(index.items[window])
-                span = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))
-                named = [sorted(x for x in i if x is not None) for i in items]
-                yield pa.RecordBatch.from_arrays(
-                    [group.column("doc_id"), pa.array(words.counts, pa.int64()), pa.array(spans, span), pa.array(named, pa.list_(pa.string()))],
-                    ["doc_id", "n_words", "spans", "items"],
-                )
+        for group in (group for batch in batches for group in text_groups(batch, "text")):
+            words = split_words(group.column("text"), ALPHANUMERIC, LOWER_CASE)
+            owner, first, parts = words.owner, words.first, []
+            for size in sizes:
+                found = _shingles(words.hashes, size)
+                at = shingles.find(found)
+                reach = window - size if size == SHINGLE else 0  # a shorter shingle is a whole window
+                low = np.maximum(at - reach, first[owner[at]])
+                parts.append((at, found[at], low, np.minimum(at + size + reach, first[owner[at] + 1])))
+            at, key, low, high = (np.concatenate(p) for p in zip(*parts, strict=True))
+            order = np.argsort(at, kind="stable")
+            at, key, low, high = at[order], key[order], low[order], high[order]
+            near = words.hashes[expand(low, high - low)[1]].view(np.int64)
+            around = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(high - low)]), pa.int32()), pa.array(near))
+            columns = [pa.array(key.view(np.int64)), pa.array(at - first[owner[at]], pa.int64()), pa.array(at - low, pa.int32()), around]
+            ends = pa.array(np.searchsorted(at, first), pa.int32())
+            candidates = pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(columns, fields=list(_CANDIDATE)))
+            yield pa.RecordBatch.from_arrays([group.column("doc_id"), pa.array(words.counts, pa.int64()), candidates], ["doc_id", "n_words", "candidates"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(searched, f"doc_id {kind}, n_words long, spans array<struct<first: long, end: long>>, items array<string>")
+    candidate = "struct<shingle: long, at: long, before: int, words: array<long>>"
+    return docs.select("doc_id", "text").mapInArrow(searched, f"doc_id {kind}, n_words long, candidates array<{candidate}>")
 
 
-def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, part_windows: int = PART_WINDOWS) -> DataFrame:
+def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, filter_bits: int = FILTER_BITS) -> DataFrame:
     """Where windows of ``items`` (item_id, text) stand in ``docs`` (doc_id, text).
 
-    Returns doc_id, n_words, spans (first word and end of each window found, from
+    Returns one row for each row of ``docs``, repeated ones and those without an id
+    included: doc_id, n_words, spans (first word and end of each window found, from
     0) and items (ids as strings, sorted). Null texts have no words; an item
     without an id marks words but isn't listed. An item_id given to several texts
-    has the windows of all of them.
+    has the windows of all of them. A smaller filter gives the same result with more work.
     """
-    windows = item_windows(items, window).distinct()
-    parts = max(1, -(-windows.count() // part_windows))
-    part = F.pmod(F.xxhash64("item_id", "words"), F.lit(parts))
-    found = [_search(docs, windows.where(part == i).collect()) for i in range(parts)]
-    if parts == 1:
-        return found[0]
-    every = reduce(DataFrame.unionByName, found)
-    return every.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"),
-        F.flatten(F.collect_list("spans")).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-    )
+    store = Scratch(docs.sparkSession, "benchmark-passages")
+    windows = store(item_windows(items, window))
+    sizes = sorted(r["size"] for r in windows.select(F.least(F.size("words"), F.lit(SHINGLE)).alias("size")).distinct().collect())
+    if not sizes:
+        sizes = [SHINGLE]
+    every = BitFilter.of(windows.select(F.explode("shingles").alias("shingle")), "shingle", filter_bits)
+    filed = store(_filed_windows(windows, _documents_with(docs, every, sizes)))
+    rarest = BitFilter.of(filed, "shingle", filter_bits)
+    # Stored, so that the row numbers stay the same.
+    found = store(_candidates(docs, rarest, sizes, window).withColumn("row", F.monotonically_increasing_id()))
+
+    places = found.select("row", F.explode("candidates").alias("c")).select("row", "c.shingle", "c.at", "c.before", F.col("c.words").alias("near"))
+    begin = F.col("before") - F.col("offset")
+    stands = (begin >= 0) & (F.slice("near", F.greatest(begin, F.lit(0)) + 1, F.size("words")) == F.col("words"))
+    start = F.col("at") - F.col("offset")
+    hits = store(places.join(filed, "shingle").where(stands).select("row", "words", F.struct(start.alias("first"), (start + F.size("words")).alias("end")).alias("span")))
+    spans = hits.groupBy("row").agg(F.array_sort(F.collect_set("span")).alias("spans"))
+    owners = windows.where("item_id is not null").select("words", "item_id").distinct()
+    named = hits.select("row", "words").distinct().join(owners, "words").groupBy("row").agg(F.array_sort(F.collect_set("item_id")).alias("items"))
+
+    none = F.array().cast(_SPANS), F.array().cast("array<string>")
+    clean = found.where("size(candidates) = 0").select("doc_id", "n_words", none[0].alias("spans"), none[1].alias("items"))
+    others = found.where("size(candidates) > 0").select("row", "doc_id", "n_words").join(spans, "row", "left").join(named, "row", "left")
+    return clean.unionByName(others.select("doc_id", "n_words", F.coalesce("spans", none[0]).alias("spans"), F.coalesce("items", none[1]).alias("items")))
 
 
 def words_covered(spans: str) -> F.Column:

@@ -91,8 +91,8 @@ def test_groups_of_an_empty_table_and_repeated_rows(documents):
     assert sorted(tuple(r) for r in rows) == [(3, 1, 3), (7, 1, 3)]
 
 
-@pytest.mark.parametrize("part_windows", [200_000, 25])
-def test_leaks_match_brute_force(documents, spark, texts, part_windows):
+@pytest.mark.parametrize("filter_bits", [decontamination.FILTER_BITS, 6])
+def test_leaks_match_brute_force(documents, spark, texts, filter_bits):
     items = [(1, " ".join(made_up(99, 20)[3:18])), (2, "one"), (3, None), (10, " ".join(made_up(0, 40)[:12])), (11, "W5! w6?"), (None, "one"), (1, "w1 w2 w3")]
     plain = lambda t: words((t or "").lower(), r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     windows: dict[tuple, set] = {}
@@ -111,11 +111,22 @@ def test_leaks_match_brute_force(documents, spark, texts, part_windows):
                     found |= windows[x]
         expected[i] = (len(w), len(hit), sorted(str(x) for x in found if x is not None))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    rows = decontamination.find_passages(documents(texts), benchmark, part_windows=part_windows)
+    rows = decontamination.find_passages(documents(texts), benchmark, filter_bits=filter_bits)
     rows = rows.withColumn("n_hit", decontamination.words_covered("spans")).collect()
     assert {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"]) for r in rows} == expected
 
 
+def test_leaks_of_repeated_rows_and_of_rows_without_id(documents, spark):
+    passage = " ".join(made_up(3, 12))
+    docs = documents([(1, passage), (1, passage), (1, "other"), (None, passage), (None, "other"), (None, None)])
+    benchmark = spark.createDataFrame([(5, passage), (5, passage), (6, passage)], "item_id long, text string")
+    rows = decontamination.find_passages(docs.withColumn("row", F.lit("clash")), benchmark).collect()
+    assert sorted((r["doc_id"] or 0, r["n_words"], len(r["spans"]), r["items"]) for r in rows) == [
+        (0, 0, 0, []), (0, 1, 0, []), (0, 12, 3, ["5", "6"]), (1, 1, 0, []), (1, 12, 3, ["5", "6"]), (1, 12, 3, ["5", "6"])
+    ]
+    assert decontamination.leak_report(documents([]), benchmark).collect() == []
+
+
 def test_nothing_leaks_without_a_benchmark(documents, spark):
     docs = documents(["a b", None])
     assert decontamination.remove_contaminated(docs, spark.createDataFrame([], "item_id long, text string")).count() == 2
