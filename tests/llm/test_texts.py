@@ -112,9 +112,20 @@ def test_a_rare_kind_of_abuse_is_learnt(documents):
 
 
 def test_languages_on_held_out_documents(spark, data_dir):
-    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     found = languages.language_report(docs).join(docs.select("doc_id", "lang"), "doc_id").where("held_out and lang is not null").collect()
     assert sum(r["lang"] == r["lang_pred"] for r in found) >= 0.95 * len(found)
+    assert sum(r["lang_clear"] for r in found) >= 0.98 * len(found)
+
+
+def test_texts_of_no_known_language_are_rejected(spark, documents, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
+    dictionaries = languages.learn_dictionaries(docs)
+    margin = languages.fit_margin(docs, dictionaries)
+    assert 0.001 < margin < 0.05
+    rng = random.Random(9)
+    noise = documents(["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n)) for n in (20, 200, 2000, 20000) for _ in range(25)])
+    assert languages.identify(noise, dictionaries, margin).where("lang_clear").count() <= 20
 
 
 def test_language_of_texts_without_letters(documents):
