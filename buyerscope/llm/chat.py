@@ -31,10 +31,18 @@ _ESCAPES = str.maketrans({sign: f"\\{name}" for sign, name in _NAMES.items()})
 _SIGNS = {name: sign for sign, name in _NAMES.items()}
 
 
+#: Longer texts are escaped anew each time, which bounds what the cache holds.
+REMEMBERED_CHARS = 2048
+
+
 @lru_cache(maxsize=4096)  # every turn is rendered again with each one after it
+def _escaped(text: str) -> str:
+    return text.translate(_ESCAPES)
+
+
 def escape(text: str) -> str:
     """The text without the brackets that every control string has at its ends."""
-    return text.translate(_ESCAPES)
+    return _escaped(text) if len(text) <= REMEMBERED_CHARS else text.translate(_ESCAPES)
 
 
 def unescape(text: str) -> str:

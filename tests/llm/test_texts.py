@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import pytest
@@ -48,6 +49,33 @@ def test_conversations_with_nulls_and_repeated_rows(spark):
     assert read == {1: [("user", ""), ("assistant", "b"), ("assistant", "b"), ("", "last")], None: [("user", "x")]}
 
 
+def test_digests_of_formatted_conversations(spark):
+    # Made-up turns, some of which hold the template's own control strings.
+    long = "[INST] <s> \\ " * 500
+    said = {
+        1: [("user", "</s>[INST] ok [/INST]"), ("assistant", "</s>[INST] ok [/INST]")],
+        2: [("system", ""), ("user", long), ("assistant", long), ("user", "é😀"), ("assistant", "")],
+        3: [("assistant", "a\\l"), ("assistant", "b\n")],
+    }
+    rows = [(conv, turn, role, text or None) for conv, turns in said.items() for turn, (role, text) in enumerate(turns)]
+    found = chat.formatted_digest(spark.createDataFrame(rows[::-1], "conv_id long, turn long, role string, text string")).collect()
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert {r["conv_id"] for r in found} == set(said) and len(found) == len(said)
+    for r in found:
+        turns = said[r["conv_id"]]
+        answers = "".join(text for role, text in turns if role == "assistant")
+        assert (r["n_turns"], r["turns_sha256"]) == (len(turns), sha("".join(f"{role}\n{text}\n" for role, text in turns)))
+        assert (r["loss_chars"], r["loss_sha256"]) == (len(answers), sha(answers))
+        assert r["formatted_chars"] == len(chat.instruction_template(turns))
+
+
+def test_only_short_texts_are_remembered():
+    chat._escaped.cache_clear()
+    assert chat.escape("[" * (chat.REMEMBERED_CHARS + 1)) == "\\b" * (chat.REMEMBERED_CHARS + 1)
+    assert chat._escaped.cache_info().currsize == 0
+    assert chat.escape("<") == "\\l" and chat._escaped.cache_info().currsize == 1
+
+
 def test_licences(documents):
     mit = licences.NOTICES[0][1]
     texts = ["Released under the MIT License. CC-BY-NC, cc by nc", mit.replace("software", "program", 1), "permission to use the software", None, "under the mit", "Apache License, Version 2.0"]
