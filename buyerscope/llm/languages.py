@@ -1,14 +1,15 @@
 """Language identification by compression.
 
 Text compresses best with a dictionary of its own language. For each language a
-zstandard dictionary of raw training text is made; a document takes the language
-whose dictionary makes it smallest, and is rejected when the next language does
-almost as well.
+zstandard dictionary is made of the most frequent words of all its documents; a
+document takes the language whose dictionary makes it smallest, and is rejected
+when the next language does almost as well.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,9 +19,13 @@ from pyspark.sql import functions as F
 
 from buyerscope.llm.words import text_groups
 
-#: At most so many training documents for each language, and so many bytes of dictionary.
-TRAINING_DOCS = 200
+#: So many bytes of dictionary for each language; a compressor looks back no further.
 DICTIONARY_BYTES = 110_000
+#: Longer runs of characters, as in scripts without word spaces, are learnt in pieces.
+LONGEST_WORD = 24
+RUN_PIECE = 3
+#: A language's words are ranked in so many parts first, each in a task of its own.
+PARTS = 64
 #: Documents are compressed in pieces of so many bytes, each with the dictionary at hand.
 PIECE_BYTES = 4000
 #: The next best language must need so much more room, as a share of the best size: this part of
@@ -28,8 +33,6 @@ PIECE_BYTES = 4000
 #: two keeps unusual documents of a known language.
 MARGIN_PART = 0.25
 LOST = 0.001
-#: At most so many documents for each language are used for that, none of which is in a dictionary.
-MARGIN_DOCS = 1000
 #: Used where there are too few of them.
 USUAL_MARGIN = 0.005
 LEVEL = 5
@@ -47,29 +50,54 @@ def plain_letters(text: str) -> bytes:
     return b""
 
 
-def _known(labelled: DataFrame, first: int, last: int) -> DataFrame:
-    """Rows with a text and a language whose doc_id has a rank from ``first`` to ``last`` in its language's fixed random order."""
-    known = labelled.where("lang is not null and text is not null")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    ranked = known.select("doc_id", "lang").withColumn("_rank", rank).where(F.col("_rank") <= last)
-    return known.join(F.broadcast(ranked.where(F.col("_rank") >= first).select("doc_id").distinct()), "doc_id")
+def _known(labelled: DataFrame) -> DataFrame:
+    return labelled.where("lang is not null and text is not null")
 
 
-def learn_dictionaries(labelled: DataFrame, docs_per_language: int = TRAINING_DOCS) -> dict[str, bytes]:
-    """Raw dictionaries from a bounded, repeatable choice of documents for each language.
+def words_of(text: str) -> list[bytes]:
+    """The words of a text in plain letters, with long runs in pieces."""
+    words = []
+    for word in plain_letters(text).split():
+        if len(word) <= LONGEST_WORD or len(letters := word.decode()) <= LONGEST_WORD:
+            words.append(word)
+        else:
+            words.extend(letters[i : i + RUN_PIECE].encode() for i in range(0, len(letters), RUN_PIECE))
+    return words
 
-    ``labelled`` has doc_id, text and lang; rows without a text or a language are left out.
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of lang, word and how often it occurs, for each group of texts."""
+    for group in (group for batch in batches for group in text_groups(batch, "text")):
+        found: dict[str, Counter] = {}
+        for lang, text in zip(group.column("lang").to_pylist(), group.column("text").to_pylist()):
+            found.setdefault(lang, Counter()).update(words_of(text))
+        for lang, counts in found.items():
+            columns = [pa.array([lang] * len(counts), pa.string()), pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "word", "n"])
+
+
+def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
+    """For each language its most frequent words, counted over all its documents.
+
+    ``labelled`` has text and lang; rows without a text or a language are left out.
     """
-    texts = _known(labelled, 1, docs_per_language)
+    known = _known(labelled)
+    counted = known.select("lang", "text").mapInArrow(_count_words, "lang string, word binary, n long")
+    words = counted.groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    often = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
+    # No more words than this fit. Each part of a language's words passes on only so many, for the last choice.
+    parts = Window.partitionBy("lang", "part").orderBy(F.desc("n"), "word")
+    likely = words.withColumn("part", F.pmod(F.hash("word"), F.lit(PARTS))).withColumn("rank", F.row_number().over(parts)).where(F.col("rank") <= DICTIONARY_BYTES // 2)
+    ranked = likely.withColumn("rank", F.row_number().over(often))
+    size = F.sum(F.length("word") + 1).over(often.rowsBetween(Window.unboundedPreceding, 0))
+    chosen = ranked.withColumn("size", size).where(F.col("size") <= DICTIONARY_BYTES)
     by_language: dict[str, list[bytes]] = {}
-    # Enough of each chosen text to fill the dictionary; the number of texts is bounded above.
-    share = F.substring("text", 1, 20 * DICTIONARY_BYTES // docs_per_language)
-    for row in texts.select("lang", share.alias("text")).orderBy("lang", F.xxhash64("doc_id"), "doc_id").collect():
-        by_language.setdefault(row["lang"], []).append(plain_letters(row["text"]))
+    # The most frequent words come last, as near matches take the least room.
+    for row in chosen.select("lang", "word").orderBy("lang", F.desc("rank")).collect():
+        by_language.setdefault(row["lang"], []).append(bytes(row["word"]))
     # The most frequent language comes first, as it wins when texts are too short to tell.
-    frequency = labelled.where("lang is not null and text is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    by_language = {row["lang"]: by_language[row["lang"]] for row in frequency.collect()}
-    found = {lang: b" ".join(parts)[:DICTIONARY_BYTES] for lang, parts in by_language.items()}
+    frequency = known.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    found = {row["lang"]: b" ".join(by_language.get(row["lang"], [])) for row in frequency.collect()}
     return {lang: raw for lang, raw in found.items() if len(raw) >= 8}
 
 
@@ -116,11 +144,12 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], least_margin: floa
     return found.withColumns({"lang_score": 1 - F.exp(-20 * margin), "lang_clear": (margin > 0) & (margin >= least_margin)})
 
 
-def fit_margin(labelled: DataFrame, dictionaries: dict[str, bytes], docs_per_language: int = TRAINING_DOCS) -> float:
-    """The least clear margin, from labelled documents that :func:`learn_dictionaries` has not taken."""
-    texts = _known(labelled, docs_per_language + 1, docs_per_language + MARGIN_DOCS).select("text", F.col("lang").alias("known"))
+def fit_margin(labelled: DataFrame, dictionaries: dict[str, bytes]) -> float:
+    """The least clear margin, from all documents with a text and a language."""
+    texts = _known(labelled).select("text", F.col("lang").alias("known"))
     right = identify(texts, dictionaries).where("lang_pred = known and lang_margin > 0")
-    n, margin = right.agg(F.count("*"), F.percentile("lang_margin", LOST)).first()
+    # Rounded, the margins take few values, whose counts fit one task for any number of documents.
+    n, margin = right.agg(F.count("*"), F.percentile(F.round("lang_margin", 4), LOST)).first()
     return MARGIN_PART * margin if n * LOST >= 1 else USUAL_MARGIN
 
 

@@ -156,6 +156,26 @@ def test_texts_of_no_known_language_are_rejected(spark, documents, data_dir):
     assert languages.identify(noise, dictionaries, margin).where("lang_clear").count() <= 20
 
 
+def test_every_document_counts_for_languages(spark):
+    # Invented words: one in each document, so that each document that is left out is missed.
+    words = ["".join(random.Random(i).choices("aeioumnrst", k=8)) for i in range(3000)]
+    docs = spark.createDataFrame([(i, w, "xx") for i, w in enumerate(words)] + [(-1, "漢字" * 20, "yy"), (-2, None, "yy"), (-3, "zz", None)], "doc_id long, text string, lang string")
+    learnt = languages.learn_dictionaries(docs)
+    assert set(learnt["xx"].decode().split()) == set(words)
+    assert list(learnt) == ["xx", "yy"] and set(learnt["yy"].decode().split()) == {"漢字漢", "字漢字", "字"}
+
+
+def test_least_margin_is_fitted_on_every_document(spark):
+    # Made-up texts: 6000 clear ones and, with the highest ids, 60 that are half in the other language.
+    words = {lang: ["".join(random.Random(lang + str(i)).choices(letters, k=7)) for i in range(200)] for lang, letters in (("xx", "aeiomnr"), ("yy", "uczkpwy"))}
+    rng = random.Random(5)
+    rows = [(i, " ".join(rng.choices(words[lang], k=30)), lang) for i, lang in enumerate(["xx", "yy"] * 3000)]
+    mixed = [(6000 + i, " ".join(rng.choices(words["xx"], k=16) + rng.choices(words["yy"], k=14)), "xx") for i in range(60)]
+    clear, everything = (spark.createDataFrame(r, "doc_id long, text string, lang string") for r in (rows, rows + mixed))
+    dictionaries = languages.learn_dictionaries(clear)
+    assert languages.fit_margin(everything, dictionaries) < 0.5 * languages.fit_margin(clear, dictionaries)
+
+
 def test_language_of_texts_without_letters(documents):
     rows = languages.identify(documents([None, "", "123 !?", "–"]), {"en": b"the and of " * 10, "de": b"und der die " * 10}).collect()
     assert {(r["lang_pred"], r["lang_score"], r["lang_clear"]) for r in rows} == {("und", 0.0, False)}
