@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from buyerscope.operators import facts
 from buyerscope.plans import categories, profile, retention, rfm, spend, value
+from buyerscope.session import run_dir
 from buyerscope.sources.tables import ShopTables, write_table
 
 # The segmentation report: analysis name -> function of the table bundle,
@@ -44,6 +47,24 @@ _RESULT_SCHEMA = T.StructType(
 )
 
 
+# What several analyses start from, each made from those before it.
+SHARED_RESULTS: dict[str, Callable[[ShopTables], DataFrame]] = {
+    "customer_orders": facts.customer_orders,
+    "customer_payments": facts.customer_payments,
+    "scored_people": rfm.scored_people,
+}
+
+
+def store_shared_results(t: ShopTables) -> ShopTables:
+    """The tables with their shared results written once, so that no analysis joins or scores again."""
+    folder = run_dir(t.spark, "report-shared")
+    for name, make in SHARED_RESULTS.items():
+        result = make(t)
+        write_table(result, f"{folder}/{name}")
+        t = replace(t, stored={**t.stored, name: t.spark.read.schema(result.schema).parquet(f"{folder}/{name}")})
+    return t
+
+
 def publish_segmentation_report(t: ShopTables, target: str, parallelism: int = 4) -> DataFrame:
     """Write every analysis to ``target/<name>`` and return (query_name, row_count).
 
@@ -55,6 +76,7 @@ def publish_segmentation_report(t: ShopTables, target: str, parallelism: int = 4
     overlap instead of queueing.
     """
     spark = t.spark
+    t = store_shared_results(t)
 
     def publish(name: str) -> tuple[str, int]:
         path = f"{target}/{name}"

@@ -89,3 +89,12 @@ def test_checkpoint_folder_can_be_named_on_a_running_session(spark, tmp_path):
     # A folder named by the cluster wins; otherwise the one just named is used.
     assert shared_dir(spark) in (before, str(tmp_path))
     spark.sparkContext.setCheckpointDir(before)
+
+
+def test_report_joins_and_scores_once(small_tables):
+    shared = report.store_shared_results(small_tables)
+    for make in report.SHARED_RESULTS.values():
+        assert "Join" not in make(shared)._jdf.queryExecution().toString()
+        assert sorted(map(str, make(shared).collect())) == sorted(map(str, make(small_tables).collect()))
+    # Other tables have other results.
+    assert not shared.replace(customers=small_tables.customers).stored
