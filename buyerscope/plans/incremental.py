@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from buyerscope.operators import facts
+from buyerscope.operators.key_filters import likely_rows, mark_likely
 from buyerscope.plans.rfm import AS_OF
 from buyerscope.session import ensure_checkpointing
 from buyerscope.sources.snapshots import VersionedTable
@@ -70,8 +71,13 @@ def merge_rfm(stored: DataFrame, delta: DataFrame, as_of: str = AS_OF) -> DataFr
 
 
 def batch_orders(t: ShopTables, new_payments: DataFrame) -> DataFrame:
-    """Purchase time and payment total of newly arrived payment rows, per person and order."""
-    paid = facts.customer_payments(t.replace(order_payments=new_payments))
+    """Purchase time and payment total of newly arrived payment rows, per person and order.
+
+    Only orders and accounts that the batch may name are shuffled, so the work follows the batch.
+    """
+    orders = likely_rows(facts.orders_with_status(t), "order_id", new_payments)
+    accounts = likely_rows(t.customers, "customer_id", orders)
+    paid = facts.customer_payments(t.replace(order_payments=new_payments, shop_orders=orders, customers=accounts))
     return paid.groupBy("customer_unique_id", "order_id").agg(
         F.max("order_purchase_timestamp").alias("last_purchase"), F.sum("payment_value").alias("spend")
     )
@@ -83,7 +89,7 @@ def mark_counted(orders: DataFrame, counted: DataFrame) -> DataFrame:
     Only counted orders that the batch names again go through the second join,
     so its size follows the batch and not the history.
     """
-    again = counted.join(orders.select("order_id").distinct(), "order_id", "left_semi").select(
+    again = likely_rows(counted, "order_id", orders).join(orders.select("order_id").distinct(), "order_id", "left_semi").select(
         F.col("customer_unique_id").alias("_person"), F.col("order_id").alias("_order")
     )
     same = (F.col("order_id") == F.col("_order")) & F.col("customer_unique_id").eqNullSafe(F.col("_person"))
@@ -112,4 +118,8 @@ def refresh_rfm(t: ShopTables, store: VersionedTable, batch: str, new_payments:
         F.count_if("is_new").alias("frequency"),
         F.sum("spend").alias("monetary"),
     )
-    return store.commit(merge_rfm(store.read_or_empty(), delta, as_of), batch)
+    stored = mark_likely(store.read_or_empty(), "customer_unique_id", delta)
+    touched, others = (stored.where(rows).drop("_likely") for rows in ("_likely", "not _likely"))
+    # Nobody else's metrics change, apart from the days up to ``as_of``.
+    others = others.withColumn("recency_days", facts.days_between(F.lit(as_of).cast("date"), F.col("last_purchase")).cast("int"))
+    return store.commit(merge_rfm(touched, delta, as_of).unionByName(others), batch)

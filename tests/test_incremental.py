@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from buyerscope.operators.key_filters import likely_rows
 from buyerscope.plans import incremental, rfm
 from shop_cases import account, make_tables, order, pay, rows_of, ts
 
@@ -44,3 +45,11 @@ def test_order_paid_in_two_batches_counts_once(spark, tmp_path):
     (person,) = store.read().collect()
     assert (person["frequency"], float(person["monetary"]), person["recency_days"]) == (2, 16.0, 10)
     assert rows_of(store.read()) == rows_of(rfm.rfm_metrics(t))
+
+
+def test_rows_that_a_batch_cannot_name_are_dropped_before_joins(spark):
+    rows = spark.range(20_000).selectExpr("if(id = 7, null, cast(id as string)) as k")
+    wanted = rows.where("k is null or cast(k as int) % 100 = 0")
+    kept = {r["k"] for r in likely_rows(rows, "k", wanted).collect()}
+    assert kept >= {r["k"] for r in wanted.collect()} and len(kept) < 300
+    assert likely_rows(rows, "k", wanted.limit(0)).count() == 0
