@@ -118,6 +118,10 @@ class ByteBpe:
         known.learn(set().union(*parts))
         return [np.frombuffer(b"".join(map(known.__getitem__, p)), dtype=np.int32) for p in parts]
 
+    def forget(self) -> None:
+        """Free the parts of texts met so far; their ids are worked out again when needed."""
+        self._encoder()[0].clear()
+
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.pieces.__getitem__, ids))
 
@@ -145,6 +149,7 @@ def encode(docs: DataFrame, codec: ByteBpe, key: str = "doc_id", text: str = "te
                 if decoded:
                     columns.append(pa.array([codec.decode(x.tolist()) for x in ids], pa.binary()))
                 yield pa.RecordBatch.from_arrays(columns, names)
+        codec.forget()  # the worker goes on to other tasks, which need the memory
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()

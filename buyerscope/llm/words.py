@@ -30,6 +30,7 @@ GROUP_BYTES = 1 << 20
 _BYTE_BASE = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _WORD_BASE = np.uint64(0xD1342543DE82EF95)
+#: Tables for groups of the usual size; workers live long, so longer ones are not kept.
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -46,12 +47,14 @@ _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 def _power_table(base: np.uint64, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64, kept for the next call."""
+    """base**0 .. base**(n-1) modulo 2**64 at least."""
     table = _powers.get(int(base))
     if table is None or len(table) < n:
-        factors = np.full(n + (1 << 16), base, dtype=np.uint64)
-        factors[0] = 1
-        table = _powers[int(base)] = np.cumprod(factors, dtype=np.uint64)
+        table = np.full(n + (1 << 16), base, dtype=np.uint64)
+        table[0] = 1
+        np.cumprod(table, out=table)
+        if n <= GROUP_BYTES + 1:
+            _powers[int(base)] = table
     return table
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from buyerscope.llm import decontamination, near_duplicates, passages
-from buyerscope.llm.words import NON_BLANK, split_words
+from buyerscope.llm.words import GROUP_BYTES, NON_BLANK, _powers, split_words
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -41,6 +41,12 @@ def words(text: str | None, pattern: str) -> list[str]:
     return re.findall(pattern, text or "")
 
 
+def test_tables_for_large_groups_of_texts_are_not_kept():
+    found = split_words(pa.array(["ab " * (1 << 20)]), NON_BLANK)
+    assert len(set(found.hashes.tolist())) == 1
+    assert all(len(table) < 2 * GROUP_BYTES for table in _powers.values())
+
+
 def test_repeats_match_brute_force(documents, texts):
     split = [words(t, r"[^\x20\x09-\x0D]+") for t in texts]
     first: dict[tuple, int] = {}

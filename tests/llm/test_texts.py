@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -25,6 +26,18 @@ def test_tokens_equal_tiktoken(documents, ranks_path):
     assert sorted(map(tuple, byte_bpe.encode(documents(texts), codec, decoded=True).collect())) == sorted(map(tuple, rows))
 
 
+def test_workers_keep_no_parts_of_encoded_texts(spark, documents, ranks_path):
+    rng = random.Random(4)
+    texts = documents(["".join(rng.choices("abcdefgh ", k=2000)) for _ in range(40)]).repartition(8)
+    assert byte_bpe.encode(texts, byte_bpe.load(ranks_path)).where("size(token_ids) > 0").count() == 40
+
+    def kept(batches):
+        list(batches)
+        yield pa.RecordBatch.from_pydict({"n": [sum(len(parts) for parts, _ in byte_bpe._encoders.values())]})
+
+    assert {r["n"] for r in spark.range(0, 64, 1, 16).mapInArrow(kept, "n long").collect()} == {0}
+
+
 def test_ranks_with_a_gap_are_refused():
     with pytest.raises(ValueError):
         byte_bpe.sentencepiece_model({b"a": 0, b"b": 2})
