@@ -272,7 +272,8 @@ def find_groups(docs: DataFrame) -> DataFrame:
 
     ``docs`` has integer doc_id and text. Texts that are null or have no words have no
     shingles and only themselves. Rows without an id are left out. Rows with the same
-    id count as one document, with the largest of their sizes.
+    id count as one document, with the largest of their sizes. The result is stored; the
+    tables on the way to it are deleted.
     """
     store = Scratch(docs.sparkSession, "near-duplicates")
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -318,4 +319,5 @@ def find_groups(docs: DataFrame) -> DataFrame:
     connect(_verified(_candidates(prefixes, groups, labels, crowds), full, store))
 
     sizes = about.groupBy("doc_id").agg(F.max("size").alias("n_shingles"))
-    return sizes.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    found = sizes.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    return store.keep_only(store(found))

@@ -11,12 +11,17 @@ one block only, and the blocks together hold every window of every document. Ins
 block a factor is extended as long as its windows stand in an earlier document. A
 factor that ends only because its anchor does is continued in the next block; so
 the windows across each boundary are checked too, and no repeat is cut short.
+
+The hashes of all windows take several times the room of the texts. As no block needs
+another, the blocks are searched in rounds, and only the windows of one round are
+shuffled at a time.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 from itertools import compress
 
 import numpy as np
@@ -34,6 +39,8 @@ WINDOW = 13
 GROUP_BYTES = 4 << 20
 #: Length of the word runs from which anchors are chosen.
 ANCHOR_WORDS = 5
+#: Rounds in which the blocks are searched. More need less disk, and each reads all texts again.
+ROUNDS = 3
 
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -55,12 +62,12 @@ def _runs(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(np.append(starts, len(breaks) + 1))
 
 
-def _stretches(group: pa.RecordBatch, window: int) -> pa.RecordBatch | None:
-    """Stretches of windows with one anchor, for their block.
+def _stretches(group: pa.RecordBatch, window: int, number: int) -> pa.RecordBatch | None:
+    """Stretches of windows with one anchor, for their block, if it is searched in round ``number``.
 
     Windows that an earlier document of the same group has are settled here: they
-    come out as stretches without hashes. A passage in many documents so reaches its
-    block once for each group.
+    come out of the first round as stretches without hashes. A passage in many
+    documents so reaches its block once for each group.
     """
     group = group.take(pc.sort_indices(group, sort_keys=[("doc_id", "ascending")]))
     words = split_words(group.column("text"), NON_BLANK)
@@ -76,10 +83,13 @@ def _stretches(group: pa.RecordBatch, window: int) -> pa.RecordBatch | None:
     _, first_seen, which = np.unique(whole, return_index=True, return_inverse=True)
     settled = doc[first_seen][which] < doc
     starts, size = _runs((row[1:] != row[:-1]) | (settled[1:] != settled[:-1]) | ~settled[1:] & (anchor[1:] != anchor[:-1]))
+    now = anchor % np.uint64(ROUNDS) == number
+    taken = np.where(settled[starts], number == 0, now[starts])
+    starts, size = starts[taken], size[taken]
     begins = at[starts] - words.first[row[starts]]
     spread = mix(doc[starts].astype(np.uint64) * _ODD + begins.astype(np.uint64))
     hashed = np.where(settled[starts], 0, size)
-    flat = whole[~settled].view(np.int64)
+    flat = whole[~settled & now].view(np.int64)
     return pa.RecordBatch.from_pydict(
         {
             "anchor": np.where(settled[starts], spread, anchor[starts]).view(np.int64),
@@ -132,20 +142,25 @@ def find_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     ``docs`` has integer doc_id and text. Documents without repeats have no row, nor
     have those without an id. Rows with the same id are one document and don't repeat
-    each other. Spans may overlap.
+    each other. Spans may overlap. The result is stored, so that no shuffle of windows
+    is left when it is read.
     """
+    store = Scratch(docs.sparkSession, "repeated-passages")
+    rows = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for group in text_groups(batch, "text", GROUP_BYTES):
-                if (found := _stretches(group, window)) is not None:
-                    yield found
+    def search(number: int) -> DataFrame:
+        def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for group in text_groups(batch, "text", GROUP_BYTES):
+                    if (found := _stretches(group, window, number)) is not None:
+                        yield found
 
-    rows = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    blocks = rows.mapInArrow(stretches, "anchor long, doc_id long, first long, size int, windows array<long>")
-    ordered = blocks.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
-    spans = ordered.mapInArrow(lambda batches: _factors(batches, window), "doc_id long, first long, end long")
-    return spans.groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
+        blocks = rows.mapInArrow(stretches, "anchor long, doc_id long, first long, size int, windows array<long>")
+        ordered = blocks.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
+        return store(ordered.mapInArrow(lambda batches: _factors(batches, window), "doc_id long, first long, end long"))
+
+    spans = reduce(DataFrame.union, [search(number) for number in range(ROUNDS)])
+    return store.keep_only(store(spans.groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("spans"))))
 
 
 def _without(text: str | None, spans: list[dict] | None, layout: bool) -> tuple[int, int, str]:
@@ -172,8 +187,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, layout: bool = False)
 
     Null texts have no words. Rows without an id keep all words. Rows that share an
     id should have the same text; each loses the words at the places found in any of
-    them. Input columns with the names of the added ones are replaced. The spans are
-    found at once and stored, so that their shuffle is gone before texts are joined.
+    them. Input columns with the names of the added ones are replaced.
     """
     added = ["n_words", "n_removed", "kept_text"]
     rows = docs.drop(*added, "_spans")
@@ -187,8 +201,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, layout: bool = False)
                 made = [pa.array([x[i] for x in done], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.string()))]
                 yield pa.RecordBatch.from_arrays([*columns, *made], [*kept, *added])
 
-    store = Scratch(docs.sparkSession, "repeated-passages")
-    spans = store(find_repeats(docs, window)).withColumnRenamed("spans", "_spans")
+    spans = find_repeats(docs, window).withColumnRenamed("spans", "_spans")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
     joined = rows.join(spans, "doc_id", "left").select(*kept, "_spans")
     return joined.mapInArrow(cut, f"{fields}, n_words long, n_removed long, kept_text string")

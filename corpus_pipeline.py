@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buyerscope.llm import byte_bpe, decontamination, languages, near_duplicates, passages
-from buyerscope.session import run_dir
+from buyerscope.llm.scratch import Scratch
 
 
 def drop_unclear_languages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
@@ -28,13 +28,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source: str) ->
     """Keep the document with the smallest id of every group of near duplicates.
 
     Of rows that are equal in every column one stays. Rows without an id and texts without
-    words are in no group and stay.
+    words are in no group and stay. Equal rows and copies are both found by id, for which
+    the texts are shuffled once.
     """
     copies = near_duplicates.find_groups(docs).where("doc_id <> component_id").select("doc_id")
-    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    twice = docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("again"))
-    same = F.col("doc_id").eqNullSafe(F.col("again"))
-    return kept.join(twice, same, "left_anti").union(kept.join(twice, same, "left_semi").distinct())
+    return docs.repartition("doc_id").distinct().join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
@@ -72,10 +70,12 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, source: str) -> DataFrame:
-    """Apply all stages to ``documents.parquet`` in ``source``, each written to shared storage and read again."""
-    folder = run_dir(spark, "corpus-pipeline")
+    """Apply all stages to ``documents.parquet`` in ``source``, each written to shared storage and read again.
+
+    What a stage has written is deleted when the next one is done.
+    """
+    store = Scratch(spark, "corpus-pipeline")
     docs = spark.read.parquet(f"{source}/documents.parquet")
-    for number, (name, stage) in enumerate(STAGES):
-        stage(spark, docs, source).write.parquet(f"{folder}/{number}-{name}")
-        docs = spark.read.parquet(f"{folder}/{number}-{name}")
+    for _, stage in STAGES:
+        docs = store.keep_only(store(stage(spark, docs, source)))
     return docs

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
@@ -55,6 +56,18 @@ def test_one_of_each_group_and_of_equal_rows_stays(spark, docs, source):
     assert kept.columns == docs.columns and ids(kept) == [*range(43), 50, None]
 
 
+def test_texts_are_shuffled_once_to_drop_copies(spark, docs, source, capsys):
+    rows = spark.createDataFrame(docs.collect(), SCHEMA)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more ids than can be sent to all tasks
+    try:
+        corpus_pipeline.keep_one_of_each_group(spark, rows, source).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffled = re.findall(r"\) Exchange *\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum("text#" in columns for columns in shuffled) == 1
+
+
 def test_passages_are_cut_and_layout_stays(spark, source):
     shared = prose("pt", 7, 20)
     rows = [(1, shared, "pt", None, None), (2, f"def f():\n    return 1\n\n{shared}\n\tend  of file\n", "pt", None, None), (3, "a\n b", None, None, None), (4, None, None, None, None)]

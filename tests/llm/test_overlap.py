@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from buyerscope.llm import decontamination, near_duplicates, passages
+from buyerscope.llm import decontamination, near_duplicates, passages, scratch
 from buyerscope.llm.words import GROUP_BYTES, NON_BLANK, _powers, split_words
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -68,6 +68,15 @@ def test_repeats_of_rows_without_id_and_of_repeated_rows(documents):
     assert passages.remove_repeats(documents([])).collect() == []
 
 
+def test_each_round_shuffles_its_part_of_the_windows():
+    alike = " ".join(made_up(3, 500))
+    group = pa.RecordBatch.from_pydict({"doc_id": [0, 1, 2], "text": [alike, alike, " ".join(made_up(4, 2000))]})
+    rounds = [passages._stretches(group, passages.WINDOW, number) for number in range(passages.ROUNDS)]
+    sent = [len(r.column("windows").flatten()) for r in rounds]
+    assert sum(sent) == (500 - 12) + (2000 - 12) and max(sent) < sum(sent) / 2
+    assert [sum(size for size, found in zip(r.column("size").to_pylist(), r.column("windows").to_pylist()) if not found) for r in rounds] == [500 - 12, 0, 0]
+
+
 def test_windows_that_agree_in_half_their_hash_are_no_repeats(documents):
     middle = "w390 w177 w116 w157 w296"
     alike = [f"w116 w263 w162 w138 {middle} w281 w255 w360 w212", f"w71 w115 w198 w203 {middle} w344 w119 w192 w332"]
@@ -91,6 +100,13 @@ def test_groups_match_brute_force(documents, texts):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == {i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("find", [near_duplicates.find_groups, passages.find_repeats])
+def test_only_the_result_stays_on_disk(spark, documents, texts, tmp_path, monkeypatch, find):
+    monkeypatch.setattr(scratch, "run_dir", lambda spark, name: f"{tmp_path}/{name}")
+    found = find(documents(texts))
+    assert len(list(tmp_path.glob("*/*"))) == 1 and found.count()
+
+
 def test_groups_of_an_empty_table_and_repeated_rows(documents):
     assert near_duplicates.find_groups(documents([])).collect() == []
     rows = near_duplicates.find_groups(documents([(7, "a b c"), (7, "a b c"), (None, "a b c"), (3, "A b c")])).collect()
