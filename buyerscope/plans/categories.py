sales_cube: count orders and people before the totals expand the rows

Symptom: sales_cube spilled to disk on large tables, as each task held every sale once for each total and distinct count.
Evidence: On 60 copies of the sf0.1 shop tables one stage turned 2.1 million rows into 33.9 million and spilled 1,175 MB; the profiler on its larger input: 408 MB shuffled, 220 MB at most in a task, 354 CPU seconds a GB.
Fix: One row of each order and person is marked for every total it counts in, so only sums for each month, state and category are expanded.
Effect: at 1 GB of input CPU 1236 -> 613 s, shuffle 3.59 -> 1.70 GB, spill 1.90 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 64 -> 12 s, peak JVM execution memory of a task 923 -> 388 MB; at 6 GB of input CPU 5464 -> 1814 s, shuffle 22.32 -> 11.34 GB, spill 11.45 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 133 -> 22 s, peak JVM execution memory of a task 2416 -> 707 MB; with hot keys, at 1 GB of input CPU 1243 -> 631 s, shuffle 3.59 -> 1.70 GB, spill 1.91 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 66 -> 13 s, peak JVM execution memory of a task 923 -> 420 MB.

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from buyerscope.functions import numeric as N
@@ -144,24 +144,57 @@ LIMIT 10
 """
 
 
+CUBE_LEVELS = ("month", "customer_state", "product_category_name")
+
+
+def _mark_first_rows(ids: DataFrame) -> DataFrame:
+    """Add ``first_0`` to ``first_7``: whether an id counts by this row in the cube's total with that grouping id.
+
+    ``ids`` has one row for each kind, id and combination of the levels. Of those that fall into
+    the same group of a total, one is marked, so that adding up the marks counts each id once.
+    """
+    month, state, category = CUBE_LEVELS
+    bits = {month: 4, state: 2, category: 1}
+    ids = ids.withColumn("first_0", F.lit(True))
+    # Totals whose columns begin the same order share its sort.
+    for order in ((month, state, category), (state, category, month), (category, month, state)):
+        rows = Window.partitionBy("kind", "id").orderBy(*order)
+        ids = ids.withColumns({"place": F.row_number().over(rows), **{f"{c}_before": F.lag(c).over(rows) for c in order[:2]}})
+        first = F.col("place") == 1
+        for size in range(3):
+            if size:
+                first = first | ~F.col(order[size - 1]).eqNullSafe(F.col(f"{order[size - 1]}_before"))
+            ids = ids.withColumn(f"first_{sum(bits[c] for c in order[size:])}", first)
+    return ids
+
+
 def sales_cube(t: ShopTables) -> DataFrame:
     """Item revenue, orders and people by month, state and category, with subtotals over every subset.
 
     Delivered order lines only; repeated rows multiply revenue. A total has NULL and a true
     flag for each column that it leaves out, while a NULL of the data is a group with a false
-    flag. Lines are added up per order and person first, so the eightfold expansion of the
-    cube starts from few rows. Orders and people are counted afresh at each level.
+    flag. Orders and people are counted afresh at each level, but before the eightfold expansion
+    of the cube, which then starts from one row for each month, state and category.
     """
     orders = orders_with_status(t).select("order_id", "customer_id", F.date_format("order_purchase_timestamp", "yyyy-MM").alias("month"))
     people = t.customers.select("customer_id", "customer_unique_id", "customer_state")
     lines = t.order_items.select("order_id", "product_id", "price").join(t.products.select("product_id", "product_category_name"), "product_id")
-    levels = ["month", "customer_state", "product_category_name"]
-    sales = lines.join(orders, "order_id").join(people, "customer_id").groupBy(*levels, "order_id", "customer_unique_id").agg(F.sum("price").alias("price"))
-    flags = {"month": "all_months", "customer_state": "all_states", "product_category_name": "all_categories"}
-    return sales.cube(*levels).agg(
+    # Revenue goes with the orders; the NULL person is nobody.
+    ids = (
+        lines.join(orders, "order_id")
+        .join(people, "customer_id")
+        .select(*CUBE_LEVELS, F.expr("stack(2, 'orders', order_id, price, 'people', customer_unique_id, NULL) AS (kind, id, price)"))
+        .where("id IS NOT NULL")
+        .groupBy("kind", "id", *CUBE_LEVELS)
+        .agg(F.sum("price").alias("price"))
+    )
+    totals = range(2 ** len(CUBE_LEVELS))
+    counts = [F.count_if((F.col("kind") == kind) & F.col(f"first_{i}")).alias(f"{kind}_{i}") for kind in ("orders", "people") for i in totals]
+    sales = _mark_first_rows(ids).groupBy(*CUBE_LEVELS).agg(F.sum("price").alias("price"), *counts)
+    flags = dict(zip(CUBE_LEVELS, ("all_months", "all_states", "all_categories"), strict=True))
+    return sales.cube(*CUBE_LEVELS).agg(
         *[(F.grouping(column) == 1).alias(flag) for column, flag in flags.items()],
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("customer_unique_id").alias("people"),
+        *[F.get(F.array(*[F.sum(f"{kind}_{i}") for i in totals]), F.grouping_id().cast("int")).alias(kind) for kind in ("orders", "people")],
         F.sum("price").cast("decimal(20,2)").alias("revenue"),
     )
 

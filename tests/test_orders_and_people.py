@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from buyerscope.operators.ordered import group_percentiles
 from buyerscope.plans import addresses, campaigns, categories, deliveries, orders, prediction, recommendations, retention, reviews, spend
 from buyerscope.sources.schemas import SCHEMAS
-from shop_cases import account, make_tables, order, pay, review, rows_of, ts
+from shop_cases import account, duck_for, make_tables, order, pay, review, rows_of, ts
 
 PLAIN = (1, 1, 1, 1, 1, 1, 1)
 
@@ -43,6 +43,27 @@ def test_cube_keeps_missing_values_and_totals_apart(spark):
     assert len({k[3:] for k in got}) == 8
 
 
+def test_cube_counts_repeated_ids_once_in_each_total(spark):
+    t = make_tables(
+        spark,
+        customers=[account("c1", "p1", state="SP"), account("c1", "p1", state="RJ"), account("c1", "p2", state="RJ"), account("c2", "p1", state="SP")],
+        shop_orders=[order("o1", "c1", bought=ts("2018-01-31")), order("o1", "c2", bought=ts("2018-02-01")), order("o2", "c2", bought=None)],
+        order_items=[line("o1", 1, "a", "5.00"), line("o1", 2, "b", "1.00"), line("o2", 1, "a", "2.00"), line("o2", 1, "a", "2.00")],
+        products=[("a", "toys", *PLAIN), ("b", "books", *PLAIN)],
+    )
+    cube = categories.sales_cube(t)
+    rows = [tuple(r) for r in cube.collect()]
+    with duck_for(t) as duck:
+        assert Counter(rows) == Counter(duck.execute(categories.SALES_CUBE_SQL).fetchall())
+    totals = {r[:6]: r[6:] for r in rows}
+    assert totals[None, None, None, True, True, True] == (2, 2, Decimal("28.00"))
+    assert totals[None, "RJ", None, True, False, True] == (1, 2, Decimal("12.00"))
+    # No order or person is repeated for the totals.
+    expanded = [step for step in cube._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in step]
+    assert len(expanded) == 1 and "order_id" not in expanded[0] and "customer_unique_id" not in expanded[0]
+    assert categories.sales_cube(t)._jdf.queryExecution().executedPlan().toString().count("Sort [kind#") == 3
+
+
 def test_returning_to_an_address_starts_a_new_period(spark):
     t = make_tables(
         spark,
